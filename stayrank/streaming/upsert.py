@@ -1,0 +1,31 @@
+"""Key-wise replacement of rows in a partitioned Parquet table, per micro-batch.
+
+Only the partitions that a batch touches are read and rewritten (dynamic
+partition overwrite), so the cost of a batch follows the size of the batch
+and of the partitions it lands in, not of the whole table.  Replaying a
+batch after a restart writes the same rows again, so the merge is
+idempotent and the stream stays exactly-once with its checkpoint.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+
+
+def upsert_partitions(updates: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
+    spark = updates.sparkSession
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        stored = None
+    if stored is None:
+        merged = updates
+    else:
+        touched = updates.select(partition_col).distinct()
+        current = stored.join(touched, partition_col, "left_semi")
+        kept = current.join(updates.select(*keys), keys, "left_anti")
+        # Cut the lineage from the files about to be replaced.
+        merged = kept.unionByName(updates).checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
