@@ -157,3 +157,26 @@ def approx_price_quantiles_by_province(offers: DataFrame, accuracy: int = 10_000
         F.percentile_approx("avg_price", [0.5, 0.9], accuracy).alias("q"),
     )
     return agg.select("province_name", "hotels", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def price_unit_anomalies(prices: DataFrame, unit_gap: float = 100.0, accuracy: int = 10_000) -> DataFrame:
+    """Listings whose crawl holds zero prices or prices far below the listing's own median.
+
+    A price counts as tiny when it is positive but below median / ``unit_gap``,
+    the mark of a price in another currency unit.  The median is a fixed-size
+    quantile sketch per listing; the counts are a second grouped pass after
+    joining each crawl to its listing's median.
+    """
+    positive = prices.filter(F.col("final_amount_min") > 0)
+    medians = positive.groupBy(*LISTING_KEY).agg(
+        F.percentile_approx("final_amount_min", 0.5, accuracy).alias("median_price"))
+    p = F.col("final_amount_min")
+    counted = prices.join(medians, LISTING_KEY, "left").groupBy(*LISTING_KEY).agg(
+        F.count(F.lit(1)).alias("crawls"),
+        F.first("median_price", ignorenulls=True).alias("median_price"),
+        F.count(F.when(p.isNull(), 1)).alias("null_prices"),
+        F.count(F.when(p == 0, 1)).alias("zero_prices"),
+        F.count(F.when((p > 0) & (p < F.col("median_price") / unit_gap), 1)).alias("tiny_prices"),
+    )
+    return counted.filter((F.col("zero_prices") > 0) | (F.col("tiny_prices") > 0)).select(
+        *LISTING_KEY, "crawls", "median_price", "null_prices", "zero_prices", "tiny_prices")

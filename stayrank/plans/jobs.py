@@ -279,6 +279,10 @@ def latest_listing_price(spark, source_dir, cfg=DEFAULT):
     return analytics.latest_listing_price(read_source(spark, source_dir, "hotel_price_daily"))
 
 
+def price_unit_anomalies(spark, source_dir, cfg=DEFAULT):
+    return analytics.price_unit_anomalies(read_source(spark, source_dir, "hotel_price_daily"))
+
+
 def review_monthly_trend(spark, source_dir, cfg=DEFAULT):
     return analytics.review_monthly_trend(_build(spark, source_dir, cfg).map_reviews)
 

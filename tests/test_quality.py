@@ -77,3 +77,19 @@ def test_booking_propensity_scores_every_ranked_hotel(spark, sf001):
     got = jobs.hotel_booking_propensity(spark, sf001)
     assert got.count() == jobs.rank_hotels(spark, sf001).count()
     assert got.filter("p_book < 0 or p_book > 1 or p_book is null").count() == 0
+
+
+def test_price_unit_anomalies_against_pandas(spark, odd):
+    got = {(r.domain_id, r.domain_hotel_id): (r.crawls, r.null_prices, r.zero_prices, r.tiny_prices)
+           for r in jobs.price_unit_anomalies(spark, odd).collect()}
+    prices = pd.read_parquet(f"{odd}/hotel_price_daily.parquet")
+    expected = {}
+    for key, g in prices.groupby(["domain_id", "domain_hotel_id"]):
+        p = g.final_amount_min
+        positive = np.sort(p[p > 0].to_numpy())
+        median = positive[math.ceil(0.5 * len(positive)) - 1] if len(positive) else None
+        tiny = int(((p > 0) & (p < median / 100)).sum()) if median is not None else 0
+        zero = int((p == 0).sum())
+        if zero or tiny:
+            expected[key] = (len(g), int(p.isna().sum()), zero, tiny)
+    assert got == expected
