@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.functions.actions import folded_action
-from stayrank.operators.clean import LISTING_KEY
+from stayrank.operators.clean import LISTING_KEY, distinct_events
 
 
 def _rate(num: str, den: str):
@@ -106,14 +106,15 @@ def _funnel(logs: DataFrame, key: str) -> DataFrame:
                       _rate("clicks", "searches").alias("ctr"), _rate("books", "clicks").alias("book_rate"))
 
 
-def hotel_action_funnel(events: DataFrame) -> DataFrame:
+def hotel_action_funnel(logs: DataFrame) -> DataFrame:
     """Per hotel: searches, clicks, books (one per event id), click and booking rates."""
-    return _funnel(events, "id")
+    events = distinct_events(logs, ["hotel_id", "action_name"])
+    return _funnel(events.withColumnRenamed("id", "event_id").withColumnRenamed("hotel_id", "id"), "id")
 
 
-def click_position_bias(events: DataFrame) -> DataFrame:
-    """Click and booking rates by position on the result page."""
-    return _funnel(events, "rank_on_page")
+def click_position_bias(logs: DataFrame) -> DataFrame:
+    """Click and booking rates by position on the result page (one per event id)."""
+    return _funnel(distinct_events(logs, ["rank_on_page", "action_name"]), "rank_on_page")
 
 
 def session_conversion(logs: DataFrame) -> DataFrame:

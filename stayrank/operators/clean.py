@@ -100,14 +100,21 @@ LOG_COLUMNS = [
 ]
 
 
-def distinct_events(logs: DataFrame) -> DataFrame:
-    """The action log with each event id once (repeated deliveries are identical)."""
-    return logs.dropDuplicates(["id"])
+def distinct_events(logs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The action log with each event id once, keeping ``columns`` besides the id.
+
+    Repeated deliveries of an event are identical rows, so a distinct over
+    the id and the wanted columns keeps exactly one row per id.  It runs as
+    a hash aggregate that combines on the map side and shuffles only the
+    wanted columns.
+    """
+    cols = ["id", *[c for c in (columns or logs.columns) if c != "id"]]
+    return logs.select(*cols).distinct()
 
 
 def clean_logs(logs: DataFrame) -> DataFrame:
     """Typed action log, one row per event id; unknown hotels are kept."""
-    return distinct_events(logs).select(
+    return distinct_events(logs, [c for c in logs.columns if c != "created_at"]).select(
         F.col("id").alias("logging_id"),
         "user_id",
         "session_id",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stayrank.config import DEFAULT, RankConfig
 from stayrank.operators import analytics, extras, ml, quality, serving
+from stayrank.operators.clean import distinct_events
 from stayrank.plans import stages
 from stayrank.plans.pipeline import HotelBuild
 from stayrank.session import ensure_checkpointing, new_run_folder
@@ -214,7 +215,9 @@ def lowest_price_batch(spark, source_dir, page=2, cfg=DEFAULT):
 
 def trending_provinces_by_logs(spark, source_dir, page=2, cfg=DEFAULT):
     build = _build(spark, source_dir, cfg)
-    return serving.trending_provinces_by_logs(build.rank_hotels, build.clean_logs, page, cfg)
+    events = distinct_events(build.source("hotel_logging"), ["hotel_id"]).select(
+        F.col("id").alias("logging_id"), F.col("hotel_id").alias("id"))
+    return serving.trending_provinces_by_logs(build.rank_hotels, events, page, cfg)
 
 
 def province_mean_score(spark, source_dir, cfg=DEFAULT):
@@ -296,7 +299,7 @@ def hotel_counts_rollup(spark, source_dir, cfg=DEFAULT):
 
 
 def hotel_action_funnel(spark, source_dir, cfg=DEFAULT):
-    return analytics.hotel_action_funnel(_build(spark, source_dir, cfg).clean_logs)
+    return analytics.hotel_action_funnel(read_source(spark, source_dir, "hotel_logging"))
 
 
 def session_conversion(spark, source_dir, cfg=DEFAULT):
@@ -304,7 +307,7 @@ def session_conversion(spark, source_dir, cfg=DEFAULT):
 
 
 def click_position_bias(spark, source_dir, cfg=DEFAULT):
-    return analytics.click_position_bias(_build(spark, source_dir, cfg).clean_logs)
+    return analytics.click_position_bias(read_source(spark, source_dir, "hotel_logging"))
 
 
 def approx_unique_users_per_hotel(spark, source_dir, cfg=DEFAULT):

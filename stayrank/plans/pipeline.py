@@ -3,8 +3,12 @@
 ``HotelBuild`` exposes every intermediate table of the build as a property.
 Each is a lazy DataFrame computed once per object, so a query that needs
 several of them shares one plan and Spark can reuse exchanges between them.
-The only eager step is the location clustering, whose input is cut from its
-lineage by a reliable checkpoint.
+Two tables that feed many others are materialised with reliable
+checkpoints: the listing-to-hotel bridge (one row per listing, used by five
+tables) and the consolidated hotels (one row per hotel, input of the
+clustering and of every score).  Both are small next to the log and the
+price crawl, and cutting their lineage keeps later plans short and avoids
+recomputing the cleaning for each consumer.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayrank.config import DEFAULT, RankConfig
 from stayrank.operators import clean, clustering, mapping, scoring
+from stayrank.session import ensure_checkpointing
 from stayrank.sources.readers import read_source
 
 
@@ -27,12 +32,23 @@ class HotelBuild:
     """
 
     def __init__(self, spark: SparkSession, source_dir: str | None, cfg: RankConfig = DEFAULT,
-                 tables: dict[str, DataFrame] | None = None):
+                 tables: dict[str, DataFrame] | None = None, materialize: bool = True):
         self.spark = spark
         self.source_dir = source_dir
         self.cfg = cfg
+        self.materialize = materialize
         self._given = dict(tables or {})
 
+    def _materialized(self, df: DataFrame, key: str) -> DataFrame:
+        """``df`` hash-partitioned by ``key`` and checkpointed, when materialising."""
+        if not self.materialize:
+            return df
+        ensure_checkpointing(self.spark)
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # An explicit count keeps the partitioning exact, so later joins on
+        # the key reuse it instead of shuffling this side again.
+        return df.repartition(n, key).checkpoint(eager=True)
+
     def source(self, name: str) -> DataFrame:
         if name in self._given:
             return self._given[name]
@@ -77,8 +93,8 @@ class HotelBuild:
     # Stage two: linked and consolidated tables.
     @cached_property
     def listing_hotel_bridge(self) -> DataFrame:
-        return self._table("listing_hotel_bridge", lambda: mapping.listing_hotel_bridge(
-            self.accept_matches, self.clean_listings, self.resolve_hotel_location))
+        return self._table("listing_hotel_bridge", lambda: self._materialized(mapping.listing_hotel_bridge(
+            self.accept_matches, self.clean_listings, self.resolve_hotel_location), "id"))
 
     @cached_property
     def consolidate_offers(self) -> DataFrame:
@@ -96,8 +112,8 @@ class HotelBuild:
 
     @cached_property
     def consolidated_hotels(self) -> DataFrame:
-        return self._table("consolidated_hotels", lambda: mapping.consolidated_hotels(
-            self.repair_coordinates, self.map_reviews))
+        return self._table("consolidated_hotels", lambda: self._materialized(mapping.consolidated_hotels(
+            self.repair_coordinates, self.map_reviews), "id"))
 
     @cached_property
     def consolidate_services(self) -> DataFrame:

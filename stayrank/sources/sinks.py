@@ -8,7 +8,7 @@ build skips the tables that are already complete.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -45,11 +45,12 @@ def write_table(df: DataFrame, root: str, name: str, build_id: str,
     """Replace table ``name`` under ``root`` by ``df`` and mark it complete."""
     spark = df.sparkSession
     path = table_path(root, name)
-    writer = df.write.mode("overwrite")
+    written = Observation(f"rows_{name}")
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    rows = spark.read.parquet(path).count()
+    rows = written.get["rows"]
     marker = spark.createDataFrame([(name, build_id, rows)], MARKER_SCHEMA)
     marker.coalesce(1).write.mode("overwrite").json(_marker_path(root, name))
     return rows
