@@ -31,6 +31,16 @@ class RankConfig:
     lat_repair_low: float = 8.0
     lat_repair_high: float = 24.0
 
+    # Corrections of the production rules, all off by default:
+    # also repair longitudes outside the box from the provider value;
+    # keep a hotel whose providers lack coordinates when its own are valid;
+    # leave out reviews dated on or after the ranking date;
+    # in name folding, replace the longer term first and fold đ to d.
+    repair_longitude: bool = False
+    keep_without_provider_coordinates: bool = False
+    drop_future_reviews: bool = False
+    name_terms_longest_first: bool = False
+
     # Location clustering.
     clusters: int = 70
     seed: int = 20200908

@@ -12,11 +12,11 @@ from stayrank.operators.clean import LISTING_KEY
 from stayrank.operators.common import top_n_per_group
 
 
-def normalize_hotel_names(hotels: DataFrame, listings: DataFrame) -> DataFrame:
+def normalize_hotel_names(hotels: DataFrame, listings: DataFrame, cfg: RankConfig = DEFAULT) -> DataFrame:
     """Folded name of every canonical hotel and every provider listing."""
     def named(df: DataFrame, source: str) -> DataFrame:
-        return df.select(F.lit(source).alias("source"), "id", "name",
-                         normalize_hotel_name(F.col("name")).alias("norm_name"))
+        norm = normalize_hotel_name(F.col("name"), cfg.name_terms_longest_first)
+        return df.select(F.lit(source).alias("source"), "id", "name", norm.alias("norm_name"))
     return named(hotels, "hotel").unionByName(named(listings, "listing"))
 
 

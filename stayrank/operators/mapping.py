@@ -49,12 +49,27 @@ def consolidate_offers(bridge: DataFrame, listings: DataFrame, hotels: DataFrame
     )
 
 
+def _repaired(own: str, provider: str, bad):
+    return F.when(bad & F.col(provider).isNotNull(), F.col(provider)).otherwise(F.col(own))
+
+
 def repaired_latitude(cfg: RankConfig = DEFAULT):
     lat = F.col("latitude")
     bad = (lat < cfg.lat_repair_low) | (lat > cfg.lat_repair_high)
+    if cfg.keep_without_provider_coordinates:
+        return _repaired("latitude", "latitude_mapping", bad)
     return F.when(bad, F.col("latitude_mapping")).otherwise(lat)
 
 
+def repaired_longitude(cfg: RankConfig = DEFAULT):
+    """Longitudes are kept unless ``repair_longitude`` is set."""
+    lon = F.col("longitude")
+    if not cfg.repair_longitude:
+        return lon
+    bad = (lon <= cfg.lon_min) | (lon >= cfg.lon_max)
+    return _repaired("longitude", "longitude_mapping", bad)
+
+
 def inside_box(cfg: RankConfig = DEFAULT):
     lon, lat = F.col("longitude"), F.col("latitude")
     return (lon > cfg.lon_min) & (lon < cfg.lon_max) & (lat > cfg.lat_min) & (lat < cfg.lat_max)
@@ -67,10 +82,13 @@ def repair_coordinates(offers: DataFrame, cfg: RankConfig = DEFAULT) -> DataFram
     """Replace implausible latitudes by the provider value; keep hotels inside the box.
 
     Longitudes are kept as they are.  Rows missing any of the four
-    coordinates are dropped.
+    coordinates are dropped.  ``RankConfig`` can switch on longitude repair
+    and keeping hotels whose providers have no coordinates.
     """
-    complete = offers.dropna(subset=COORDS)
-    fixed = complete.withColumn("latitude", repaired_latitude(cfg))
+    needed = ["longitude", "latitude"] if cfg.keep_without_provider_coordinates else COORDS
+    complete = offers.dropna(subset=needed)
+    fixed = complete.withColumn("latitude", repaired_latitude(cfg)).withColumn(
+        "longitude", repaired_longitude(cfg))
     return fixed.filter(inside_box(cfg)).drop("longitude_mapping", "latitude_mapping")
 
 

@@ -19,6 +19,8 @@ def review_sums(mapped_reviews: DataFrame, cfg: RankConfig = DEFAULT) -> DataFra
     """
     d = F.datediff(F.lit(cfg.as_of_literal()).cast("date"), F.col("review_datetime"))
     aged = F.when(d != 0, d)
+    if cfg.drop_future_reviews:
+        mapped_reviews = mapped_reviews.filter(F.col("review_datetime") < F.lit(cfg.as_of_literal()).cast("date"))
     return mapped_reviews.groupBy("id").agg(
         F.sum(F.try_divide(F.col("score"), aged)).alias("s1"),
         F.sum(F.try_divide(F.lit(10.0), aged)).alias("s2"),

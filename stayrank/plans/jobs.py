@@ -352,7 +352,7 @@ def provider_coverage(spark, source_dir, cfg=DEFAULT):
 
 def normalize_hotel_names(spark, source_dir, cfg=DEFAULT):
     b = _build(spark, source_dir, cfg)
-    return extras.normalize_hotel_names(b.source("roothotel_info"), b.source("hotel_mapping"))
+    return extras.normalize_hotel_names(b.source("roothotel_info"), b.source("hotel_mapping"), cfg)
 
 
 def review_excerpts(spark, source_dir, cfg=DEFAULT):

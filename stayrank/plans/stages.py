@@ -35,6 +35,20 @@ PREPROCESS_TABLES = {
     "hotel_logging": "clean_logs",
     "cosine_similar": "accept_matches",
 }
+# Source -> stage-one table built from it, for the load report.
+SOURCE_FEEDS = {
+    "hotel_mapping": "hotel_mapping",
+    "hotel_price_daily": "hotel_mapping",
+    "hotel_quality": "hotel_service",
+    "hotel_facility": "hotel_service",
+    "roothotel_info": "root_hotel",
+    "province": "root_hotel",
+    "district": "root_hotel",
+    "street": "root_hotel",
+    "hotel_review": "hotel_review",
+    "hotel_logging": "hotel_logging",
+    "cosine_hotel": "cosine_similar",
+}
 MAPPING_TABLES = {
     "mapping_domain_hotel": "listing_hotel_bridge",
     "mapping_service": "consolidate_services",
@@ -71,6 +85,11 @@ def preprocess_stage(spark: SparkSession, source_dir: str, out_dir: str, build_i
     build = HotelBuild(spark, source_dir, cfg)
     counts = _write_all(spark, out_dir, build_id,
                         [(name, lambda a=attr: getattr(build, a)) for name, attr in PREPROCESS_TABLES.items()])
+    written = dict(counts)
+    report = [(src, build.source(src).count(), table, written[table])
+              for src, table in SOURCE_FEEDS.items()]
+    _write_all(spark, out_dir, build_id, [("load_report", lambda: spark.createDataFrame(
+        report, "source_name string, rows_read bigint, written_table string, rows_kept bigint"))])
     return counts_frame(spark, counts)
 
 

@@ -54,3 +54,9 @@ def test_fold_text_ignores_case_accents_and_spacing(spark):
 def test_fold_text_removes_decomposed_marks(spark):
     decomposed = "Hoà Bình"  # letters followed by a combining grave accent
     assert one_column(spark, [decomposed], fold_text, "string") == ["hoa binh"]
+
+
+def test_normalize_hotel_name_longest_term_first(spark):
+    df = spark.createDataFrame([("Căn hộ cao cấp Sunrise",), ("Đà Lạt Resort",)], "x string")
+    got = [r[0] for r in df.select(normalize_hotel_name(F.col("x"), longest_first=True)).collect()]
+    assert got == ["residence sunrise", "da lat resort"]

@@ -161,3 +161,20 @@ def test_output_rows_fill_and_drop(spark):
     assert r.avg_price == "10" and r.final_score == "1" and r.address == " " and r.star_number == 0
     assert r.image_list == [] and r.cleanliness_score == 7.0 and r.meal_score == 0.0
     assert r.suggest == [{"provider": "1", "price": "5.0", "url": "u"}]
+
+
+def test_corrected_coordinate_rules(spark):
+    cfg = RankConfig(repair_longitude=True, keep_without_provider_coordinates=True)
+    rows = [(1, 120.0, 21.0, 106.0, 21.0), (5, 106.0, 21.0, None, None), (9, 106.0, 30.0, None, None)]
+    df = spark.createDataFrame(rows, OFFER_SCHEMA)
+    got = {r.id: (r.longitude, r.latitude) for r in mapping.repair_coordinates(df, cfg).collect()}
+    assert got == {1: (106.0, 21.0), 5: (106.0, 21.0)}
+
+
+def test_future_reviews_can_be_left_out(spark):
+    reviews = review_frame(spark, [(1, 8.0, 10), (1, 6.0, 20), (1, 2.0, -5)])
+    with_future = scores(scoring.review_score(reviews, assignment(spark, {1: 3})))
+    without = scores(scoring.review_score(reviews, assignment(spark, {1: 3}), RankConfig(drop_future_reviews=True)))
+    assert with_future[1] != without[1]
+    import math
+    assert abs(without[1] - (5 * 1.1 / 1.5 + 5 * (1 - math.exp(-2 / (1.44 * 3))))) < 1e-9
