@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -42,7 +45,8 @@ def cluster_hotels_by_location(
     number of distinct points when there are fewer.  Lloyd iterations run
     until no centre moves (or ``kmeans_max_iter``), so every hotel ends at
     its nearest centre and centres are their members' means.  The best of
-    ``kmeans_restarts`` seeded runs (lowest total squared distance) is kept.
+    ``kmeans_restarts`` seeded runs (lowest total squared distance, then
+    lowest seed) is kept.
     """
     points = stable_points(hotels, partitions)
     spark = points.sparkSession
@@ -53,15 +57,22 @@ def cluster_hotels_by_location(
     if k == 1:
         return points.select("id", F.lit(0).alias("hotel_cluster"), "review_count")
     features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(points)
-    best_model, best_cost = None, None
-    for attempt in range(max(1, cfg.kmeans_restarts)):
+    features.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit(attempt: int):
         model = KMeans(
             k=k, seed=cfg.seed + attempt, maxIter=cfg.kmeans_max_iter, tol=0.0,
             featuresCol="features", predictionCol="hotel_cluster",
         ).fit(features)
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best_model, best_cost = model, cost
+        return model.summary.trainingCost, attempt, model
+
+    # The seeded runs are independent jobs over the same cached points; they
+    # are submitted together so their small iterations share the executors.
+    restarts = max(1, cfg.kmeans_restarts)
+    with ThreadPoolExecutor(max_workers=restarts) as pool:
+        runs = list(pool.map(fit, range(restarts)))
+    features.unpersist()
+    best_model = min(runs, key=lambda r: (r[0], r[1]))[2]
     return best_model.transform(features).select(
         "id", F.col("hotel_cluster").cast("int").alias("hotel_cluster"), "review_count")
 

@@ -12,6 +12,7 @@ import dataclasses
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,12 +67,20 @@ RANKING_TABLES = {"hotel_table": "rank_hotels"}
 
 def _write_all(spark: SparkSession, out_dir: str, build_id: str,
                tables: list[tuple[str, Callable[[], DataFrame]]]) -> list[tuple[str, int]]:
-    counts = []
-    for name, make in tables:
+    """Write the tables that are not complete yet for this build; return all row counts.
+
+    The tables of one call do not depend on each other, so their writes are
+    submitted as concurrent Spark jobs and share the executors.
+    """
+    def one(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
+        name, make = item
         done = is_complete(spark, out_dir, name, build_id)
-        rows = done["row_count"] if done else write_table(make(), out_dir, name, build_id)
-        counts.append((name, rows))
-    return counts
+        return name, done["row_count"] if done else write_table(make(), out_dir, name, build_id)
+
+    if len(tables) == 1:
+        return [one(tables[0])]
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        return list(pool.map(one, tables))
 
 
 def _stored(spark: SparkSession, out_dir: str, build_id: str, mapping: dict[str, str]) -> dict[str, DataFrame]:
