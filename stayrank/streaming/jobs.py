@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stayrank.config import DEFAULT, RankConfig
 from stayrank.functions.actions import folded_action
+from stayrank.operators.common import broadcast_if_small
 from stayrank.plans.pipeline import HotelBuild
 from stayrank.session import new_run_folder
 from stayrank.sources.sinks import write_table
@@ -49,7 +50,10 @@ def stream_mapped_logs(spark: SparkSession, source_dir: str, cfg: RankConfig = D
     known_path = f"{base}/known_hotels"
     bridge = HotelBuild(spark, source_dir, cfg).listing_hotel_bridge
     write_table(bridge.select(F.col("id").alias("hotel_id")).distinct(), base, "known_hotels", "stream")
-    known = spark.read.parquet(known_path)
+    # Adaptive execution does not run inside micro-batches, so a hot hotel
+    # would land in one task of a shuffle join: the static side is broadcast
+    # once its size is proven small.
+    known = broadcast_if_small(spark.read.parquet(known_path), cfg.broadcast_max_rows)
     events = _events(spark, source_dir, cfg, cfg.dedup_allowance).join(known, "hotel_id", "left_semi")
     mapped = events.select(
         F.col("id").alias("logging_id"), "user_id", "session_id", "action_name", F.col("hotel_id").alias("id"),
@@ -93,7 +97,7 @@ def stream_trending_provinces(spark: SparkSession, source_dir: str, cfg: RankCon
     base = table.rsplit("/", 1)[0]
     ranked = HotelBuild(spark, source_dir, cfg).rank_hotels
     write_table(ranked.select(F.col("id").alias("hotel_id"), "province_name"), base, "hotel_provinces", "stream")
-    provinces = spark.read.parquet(f"{base}/hotel_provinces")
+    provinces = broadcast_if_small(spark.read.parquet(f"{base}/hotel_provinces"), cfg.broadcast_max_rows)
     events = _events(spark, source_dir, cfg, cfg.dedup_allowance)
     counts = events.join(provinces, "hotel_id", "inner").groupBy("province_name").agg(
         F.count(F.lit(1)).alias("action_count"))
