@@ -2,6 +2,8 @@
 
     spark-submit -m stayrank build --sources S --out O [--as-of 2020-09-08] [--seed N] [--build-id ID]
     spark-submit -m stayrank query NAME --sources S --out O
+    spark-submit -m stayrank search|lowest-price --build O --key K --page P --out J
+    spark-submit -m stayrank top-provinces --build O --page P --out J
 
 The session comes from spark-submit (master, resources, checkpoint folder);
 nothing here sets a master.  A query's result is written as Parquet to
@@ -18,6 +20,7 @@ from pyspark.sql import SparkSession
 
 from stayrank import streaming
 from stayrank.plans import jobs
+from stayrank.plans.serve import ServingTables
 
 
 def _queries() -> dict:
@@ -41,14 +44,30 @@ def main(argv: list[str] | None = None) -> None:
     query.add_argument("name", choices=sorted(_queries()))
     query.add_argument("--sources", required=True)
     query.add_argument("--out", required=True)
+    for name in ("search", "lowest-price", "top-provinces"):
+        serve = sub.add_parser(name, help=f"{name} over a stored build, written as JSON lines")
+        serve.add_argument("--build", required=True)
+        serve.add_argument("--build-id")
+        serve.add_argument("--page", type=int, default=1)
+        serve.add_argument("--out", required=True)
+        if name != "top-provinces":
+            serve.add_argument("--key", required=True)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"stayrank-{args.command}").getOrCreate()
     if args.command == "build":
         jobs.full_build(spark, args.sources, out_dir=args.out, as_of=args.as_of, seed=args.seed,
                         build_id=args.build_id)
-    else:
+    elif args.command == "query":
         _queries()[args.name](spark, args.sources).write.mode("overwrite").parquet(args.out)
+    else:
+        tables = ServingTables.load(spark, args.build, args.build_id)
+        if args.command == "search":
+            tables.search_json(args.key, args.page, args.out)
+        elif args.command == "lowest-price":
+            tables.lowest_price_json(args.key, args.page, args.out)
+        else:
+            tables.top_provinces_json(args.page, args.out)
 
 
 if __name__ == "__main__":

@@ -45,3 +45,17 @@ def test_new_build_refreshes_every_table(spark, tiny, scratch):
     stages.preprocess_stage(spark, tiny, scratch, "one").collect()
     again = {r.table_name: r.row_count for r in stages.preprocess_stage(spark, tiny, scratch, "two").collect()}
     assert again["hotel_logging"] == read_table(spark, scratch, "hotel_logging", "two").count()
+
+
+def test_serving_from_the_stored_build(spark, tiny, scratch):
+    from stayrank.operators import serving
+    from stayrank.plans.serve import ServingTables
+
+    hotels = jobs.full_build(spark, tiny, out_dir=scratch, build_id="served")
+    tables = ServingTables.load(spark, scratch, "served")
+    key = jobs.busiest_province(hotels)
+    assert [tuple(r) for r in tables.search(key, 2).collect()] == [
+        tuple(r) for r in serving.search_hotels(hotels, key, 2).collect()]
+    records = tables.search_json(key, 2, out_dir=f"{scratch}/json").collect()
+    assert [r.value for r in spark.read.text(f"{scratch}/json").collect()] == [r.json for r in records]
+    assert tables.top_provinces(1).count() <= 5
