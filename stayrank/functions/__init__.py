@@ -4,6 +4,7 @@ from stayrank.functions.text import fold_text, normalize_hotel_name, strip_accen
 from stayrank.functions.scores import price_sigmoid, service_sigmoid
 from stayrank.functions.formatting import format_amount, offer_map, text_or_empty
 from stayrank.functions.actions import folded_action, COUNTED_ACTIONS
+from stayrank.functions.time import utc_date
 
 __all__ = [
     "fold_text",
@@ -16,4 +17,5 @@ __all__ = [
     "text_or_empty",
     "folded_action",
     "COUNTED_ACTIONS",
+    "utc_date",
 ]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.functions.actions import folded_action
+from stayrank.functions.time import utc_date
 from stayrank.operators.clean import LISTING_KEY, distinct_events
 
 
@@ -130,7 +131,7 @@ def session_conversion(logs: DataFrame) -> DataFrame:
         F.max((action == "click").cast("int")).alias("c"),
         F.max((action == "book").cast("int")).alias("b"),
     )
-    return per_session.groupBy(F.to_date("first_at").alias("day")).agg(
+    return per_session.groupBy(utc_date(F.col("first_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count(F.when(F.col("s") == 1, 1)).alias("with_search"),
         F.count(F.when(F.col("c") == 1, 1)).alias("with_click"),

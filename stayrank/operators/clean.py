@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.config import DEFAULT, RankConfig
+from stayrank.functions.time import utc_date
 from stayrank.operators.common import broadcast_if_small, keep_first
 from stayrank.sources.schemas import AMENITY_FLAGS, QUALITY_SCORES
 
@@ -89,7 +90,7 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
         "review_id",
         "domain_id",
         "domain_hotel_id",
-        F.to_date("review_datetime").alias("review_datetime"),
+        utc_date(F.col("review_datetime")).alias("review_datetime"),
         "score",
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stayrank.config import DEFAULT, RankConfig
 from stayrank.functions.formatting import text_or_empty
+from stayrank.functions.time import utc_date
 from stayrank.functions.text import normalize_hotel_name
 from stayrank.operators.clean import LISTING_KEY
 from stayrank.operators.common import top_n_per_group
@@ -38,7 +39,7 @@ def review_excerpts(reviews: DataFrame, bridge: DataFrame, cfg: RankConfig = DEF
         F.lit("domain_id"), text_or_empty(F.col("domain_id")),
         F.lit("text"), text_or_empty(F.col("text")),
         F.lit("score"), text_or_empty(F.col("score")),
-        F.lit("review_datetime"), F.coalesce(F.date_format("review_datetime", "yyyy-MM-dd"), F.lit("")),
+        F.lit("review_datetime"), F.coalesce(F.date_format(utc_date(F.col("review_datetime")), "yyyy-MM-dd"), F.lit("")),
     )
     gathered = newest.groupBy("id").agg(F.collect_list(F.struct(F.col("_rn").alias("rn"), excerpt.alias("m"))).alias("l"))
     by_rank = F.array_sort("l", lambda a, b: F.when(a["rn"] < b["rn"], -1).when(a["rn"] > b["rn"], 1).otherwise(0))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stayrank.config import DEFAULT, RankConfig
 from stayrank.functions.actions import folded_action
+from stayrank.functions.time import utc_date
 from stayrank.operators.common import broadcast_if_small
 from stayrank.plans.pipeline import HotelBuild
 from stayrank.session import new_run_folder
@@ -77,7 +78,7 @@ def stream_hotel_actions_hourly(spark: SparkSession, source_dir: str, cfg: RankC
         F.count(F.when(F.col("action") == "click", 1)).alias("clicks"),
         F.count(F.when(F.col("action") == "book", 1)).alias("books"),
     ).select("id", F.col("w.start").alias("hour"), "searches", "clicks", "books",
-             F.to_date(F.col("w.start")).alias("day"))
+             utc_date(F.col("w.start")).alias("day"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_partitions(batch, table, ["id", "hour"], "day")

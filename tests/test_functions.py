@@ -60,3 +60,15 @@ def test_normalize_hotel_name_longest_term_first(spark):
     df = spark.createDataFrame([("Căn hộ cao cấp Sunrise",), ("Đà Lạt Resort",)], "x string")
     got = [r[0] for r in df.select(normalize_hotel_name(F.col("x"), longest_first=True)).collect()]
     assert got == ["residence sunrise", "da lat resort"]
+
+
+def test_dates_are_utc_whatever_the_session_zone(spark):
+    import datetime as dt
+    from stayrank.functions.time import utc_date
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.sql("SELECT TIMESTAMP_LTZ'2020-06-01 00:30:00 UTC' AS ts")
+        assert df.select(utc_date(F.col("ts"))).first()[0] == dt.date(2020, 6, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
