@@ -27,9 +27,9 @@ def lloyd(points, k, rng, iters=300):
     return ((points - centres[labels]) ** 2).sum()
 
 
-@pytest.fixture(scope="module")
-def clustered(spark, sf001):
-    build = HotelBuild(spark, sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def clustered(request, spark, data_root):
+    build = HotelBuild(spark, f"{data_root}/{request.param}")
     hotels = build.consolidated_hotels.select("id", "latitude", "longitude").toPandas()
     labels = build.cluster_assignment.toPandas()
     return hotels.merge(labels, on="id"), build

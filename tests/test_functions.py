@@ -72,3 +72,25 @@ def test_dates_are_utc_whatever_the_session_zone(spark):
         assert df.select(utc_date(F.col("ts"))).first()[0] == dt.date(2020, 6, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def python_fold(text):
+    import re
+    import unicodedata
+    if text is None:
+        return None
+    base = "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.combining(c))
+    base = base.replace("đ", "d").replace("Đ", "D").lower()
+    return re.sub(r"\s+", " ", base).strip()
+
+
+def test_fold_text_equals_unicode_folding_on_every_stored_name(spark, sf001):
+    from stayrank.sources.readers import read_source
+    names = None
+    for table, col in [("province", "name"), ("district", "name"), ("street", "name"),
+                       ("roothotel_info", "name"), ("roothotel_info", "address"), ("hotel_mapping", "name")]:
+        part = read_source(spark, sf001, table).select(F.col(col).alias("n"))
+        names = part if names is None else names.unionByName(part)
+    rows = names.distinct().select("n", fold_text(F.col("n")).alias("f")).collect()
+    assert len(rows) > 1000
+    assert all(r.f == python_fold(r.n) for r in rows)
