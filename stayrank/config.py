@@ -46,6 +46,7 @@ class RankConfig:
     seed: int = 20200908
     kmeans_restarts: int = 3
     kmeans_max_iter: int = 300
+    points_per_partition: int = 500_000
 
     # Scoring constants.
     quantity_factor: float = 1.44

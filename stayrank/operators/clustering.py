@@ -21,18 +21,27 @@ ASSIGNMENT_SCHEMA = T.StructType([
 ])
 
 
-def stable_points(hotels: DataFrame, partitions: int | None = None) -> DataFrame:
+def point_partitions(rows: int, cfg: RankConfig, spark) -> int:
+    """Partitions for ``rows`` points: enough for ``points_per_partition`` each,
+    at most ``spark.sql.shuffle.partitions``."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(most, -(-rows // cfg.points_per_partition)))
+
+
+def stable_points(hotels: DataFrame, partitions: int | None = None, cfg: RankConfig = DEFAULT) -> DataFrame:
     """Hotel coordinates in a fixed partitioning and order, with lineage cut.
 
     k-means samples its initial centres per partition, so the same input
     must always arrive in the same partitions and order for the same seed to
-    give the same labels.  The reliable checkpoint also means the iterative
-    fit never recomputes the upstream build, and survives executor loss.
+    give the same labels: the points are hash-partitioned by id into a
+    number of partitions set by their count, and sorted by id.  The reliable
+    checkpoint also means the iterative fit never recomputes the upstream
+    build, and survives executor loss.
     """
     spark = hotels.sparkSession
     ensure_checkpointing(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     points = hotels.select("id", "latitude", "longitude", "review_count")
+    n = partitions or point_partitions(points.count(), cfg, spark)
     return points.repartition(n, "id").sortWithinPartitions("id").checkpoint(eager=True)
 
 
@@ -48,7 +57,7 @@ def cluster_hotels_by_location(
     ``kmeans_restarts`` seeded runs (lowest total squared distance, then
     lowest seed) is kept.
     """
-    points = stable_points(hotels, partitions)
+    points = stable_points(hotels, partitions, cfg)
     spark = points.sparkSession
     distinct_points = points.select("latitude", "longitude").distinct()
     k = min(cfg.clusters, distinct_points.limit(cfg.clusters).count())

@@ -40,14 +40,15 @@ class HotelBuild:
         self._given = dict(tables or {})
 
     def _materialized(self, df: DataFrame, key: str) -> DataFrame:
-        """``df`` hash-partitioned by ``key`` and checkpointed, when materialising."""
+        """``df`` hash-partitioned by ``key`` and checkpointed, when materialising.
+
+        The partition count is left to adaptive execution, which sizes it
+        from the data instead of the configured shuffle width.
+        """
         if not self.materialize:
             return df
         ensure_checkpointing(self.spark)
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        # An explicit count keeps the partitioning exact, so later joins on
-        # the key reuse it instead of shuffling this side again.
-        return df.repartition(n, key).checkpoint(eager=True)
+        return df.repartition(key).checkpoint(eager=True)
 
     def source(self, name: str) -> DataFrame:
         if name in self._given:
