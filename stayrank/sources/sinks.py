@@ -8,10 +8,10 @@ build skips the tables that are already complete.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 MARKER_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -29,14 +29,33 @@ def table_path(root: str, name: str) -> str:
 
 
 def _marker_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/_complete/{name}"
+    return f"{_marker_folder(root)}/{name}"
+
+
+def _marker_folder(root: str) -> str:
+    return f"{root.rstrip('/')}/_complete"
+
+
+def prepare_markers(spark: SparkSession, root: str) -> None:
+    """Create the (empty) marker folder of ``root`` so that reading it never fails.
+
+    Call once, before tables of ``root`` are written concurrently.
+    """
+    spark.createDataFrame([], MARKER_SCHEMA).write.mode("append").json(f"{_marker_folder(root)}/_created")
 
 
 def read_marker(spark: SparkSession, root: str, name: str) -> dict | None:
+    """The completion marker of table ``name`` under ``root``, if any.
+
+    All markers live under one folder, read as a whole, so a table without a
+    marker reads as no row instead of a missing path.
+    """
     try:
-        rows = spark.read.schema(MARKER_SCHEMA).json(_marker_path(root, name)).take(1)
-    except AnalysisException:
+        markers = spark.read.schema(MARKER_SCHEMA).option("recursiveFileLookup", "true").json(
+            _marker_folder(root))
+    except AnalysisException:  # the folder itself does not exist yet
         return None
+    rows = markers.filter(F.col("table_name") == name).take(1)
     return rows[0].asDict() if rows else None
 
 

@@ -19,7 +19,7 @@ from stayrank.plans.pipeline import HotelBuild
 from stayrank.session import new_run_folder
 from stayrank.sources.sinks import write_table
 from stayrank.streaming.sources import read_stream
-from stayrank.streaming.upsert import upsert_partitions
+from stayrank.streaming.upsert import create_table, upsert_partitions
 
 
 def _folders(spark: SparkSession, label: str, out_dir: str | None) -> tuple[str, str]:
@@ -33,8 +33,21 @@ def _events(spark: SparkSession, source_dir: str, cfg: RankConfig, allowance: st
     return stream.withWatermark("created_at", allowance).dropDuplicatesWithinWatermark(["id"])
 
 
-def _run(writer, checkpoint: str):
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(writer, checkpoint: str, spark: SparkSession, state_partitions: int | None = None):
+    """Start the query, process what is available, and wait for it to finish.
+
+    A stateful query fixes its number of state partitions at its first start
+    (kept in the checkpoint).  It is taken from ``state_partitions``, by
+    default the cluster's parallelism, rather than from the batch shuffle
+    width, which is sized for the largest batch shuffles.
+    """
+    width = str(state_partitions or spark.sparkContext.defaultParallelism)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", width)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     return query
 
@@ -59,7 +72,7 @@ def stream_mapped_logs(spark: SparkSession, source_dir: str, cfg: RankConfig = D
     mapped = events.select(
         F.col("id").alias("logging_id"), "user_id", "session_id", "action_name", F.col("hotel_id").alias("id"),
         "rank_on_page", "reviews_number", "star_number", "rating_level", "overall_score", "price")
-    _run(mapped.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
+    _run(mapped.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint, spark)
     return spark.read.parquet(table)
 
 
@@ -83,7 +96,8 @@ def stream_hotel_actions_hourly(spark: SparkSession, source_dir: str, cfg: RankC
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_partitions(batch, table, ["id", "hour"], "day")
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    create_table(spark, table, counts.schema, "day")
+    _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint, spark)
     return spark.read.parquet(table).select("id", "hour", "searches", "clicks", "books")
 
 
@@ -106,7 +120,7 @@ def stream_trending_provinces(spark: SparkSession, source_dir: str, cfg: RankCon
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(replace), checkpoint)
+    _run(counts.writeStream.outputMode("complete").foreachBatch(replace), checkpoint, spark)
     return spark.read.parquet(table).orderBy(F.col("action_count").desc(), F.col("province_name").asc())
 
 
@@ -127,5 +141,6 @@ def stream_listing_mean_price(spark: SparkSession, source_dir: str, cfg: RankCon
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_partitions(batch, table, keys, "bucket")
 
-    _run(running.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    create_table(spark, table, running.schema, "bucket")
+    _run(running.writeStream.outputMode("update").foreachBatch(merge), checkpoint, spark)
     return spark.read.parquet(table).select(*keys, "avg_price")

@@ -9,23 +9,23 @@ idempotent and the stream stays exactly-once with its checkpoint.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def create_table(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> None:
+    """Create the table folder, empty, unless it exists (so a restart keeps its rows)."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(partition_col).parquet(path)
 
 
 def upsert_partitions(updates: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
+    """Replace by ``keys`` the rows of ``updates`` in the table at ``path`` (made by ``create_table``)."""
     spark = updates.sparkSession
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        stored = None
-    if stored is None:
-        merged = updates
-    else:
-        touched = updates.select(partition_col).distinct()
-        current = stored.join(touched, partition_col, "left_semi")
-        kept = current.join(updates.select(*keys), keys, "left_anti")
-        # Cut the lineage from the files about to be replaced.
-        merged = kept.unionByName(updates).checkpoint(eager=True)
+    stored = spark.read.schema(updates.schema).parquet(path)
+    touched = updates.select(partition_col).distinct()
+    current = stored.join(touched, partition_col, "left_semi")
+    kept = current.join(updates.select(*keys), keys, "left_anti")
+    # Cut the lineage from the files about to be replaced.
+    merged = kept.unionByName(updates).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
