@@ -182,3 +182,30 @@ def price_unit_anomalies(prices: DataFrame, unit_gap: float = 100.0, accuracy: i
     )
     return counted.filter((F.col("zero_prices") > 0) | (F.col("tiny_prices") > 0)).select(
         *LISTING_KEY, "crawls", "median_price", "null_prices", "zero_prices", "tiny_prices")
+
+
+def stale_listing_prices(prices: DataFrame, as_of: str, max_age_days: int = 7) -> DataFrame:
+    """Listings whose latest crawl is more than ``max_age_days`` days before ``as_of``.
+
+    One grouped max per listing; the age is counted in whole UTC days.
+    """
+    latest = prices.groupBy(*LISTING_KEY).agg(F.max("crawled_at").alias("last_crawled_at"))
+    age = F.datediff(F.lit(as_of).cast("date"), utc_date(F.col("last_crawled_at")))
+    return latest.select(*LISTING_KEY, "last_crawled_at", age.alias("days_since_crawl")).filter(
+        F.col("days_since_crawl") > max_age_days)
+
+
+def hotel_review_velocity(mapped_reviews: DataFrame, as_of: str) -> DataFrame:
+    """Reviews per hotel in the 30 and 90 days before ``as_of`` and overall, with recent mean score.
+
+    Reviews dated on or after ``as_of`` count in none of the windows.
+    """
+    age = F.datediff(F.lit(as_of).cast("date"), F.col("review_datetime"))
+    recent = (age >= 1) & (age <= 30)
+    quarter = (age >= 1) & (age <= 90)
+    return mapped_reviews.groupBy("id").agg(
+        F.count(F.when(recent, 1)).alias("reviews_30d"),
+        F.count(F.when(quarter, 1)).alias("reviews_90d"),
+        F.count(F.when(age >= 1, 1)).alias("reviews_before"),
+        F.avg(F.when(quarter, F.col("score"))).alias("avg_score_90d"),
+    )

@@ -286,6 +286,15 @@ def price_unit_anomalies(spark, source_dir, cfg=DEFAULT):
     return analytics.price_unit_anomalies(read_source(spark, source_dir, "hotel_price_daily"))
 
 
+def stale_listing_prices(spark, source_dir, cfg=DEFAULT, max_age_days=7):
+    return analytics.stale_listing_prices(
+        read_source(spark, source_dir, "hotel_price_daily"), cfg.as_of_literal(), max_age_days)
+
+
+def hotel_review_velocity(spark, source_dir, cfg=DEFAULT):
+    return analytics.hotel_review_velocity(_build(spark, source_dir, cfg).map_reviews, cfg.as_of_literal())
+
+
 def review_monthly_trend(spark, source_dir, cfg=DEFAULT):
     return analytics.review_monthly_trend(_build(spark, source_dir, cfg).map_reviews)
 

@@ -93,3 +93,24 @@ def test_price_unit_anomalies_against_pandas(spark, odd):
         if zero or tiny:
             expected[key] = (len(g), int(p.isna().sum()), zero, tiny)
     assert got == expected
+
+
+def test_stale_listing_prices_against_pandas(spark, odd):
+    got = {(r.domain_id, r.domain_hotel_id): r.days_since_crawl for r in jobs.stale_listing_prices(spark, odd).collect()}
+    prices = pd.read_parquet(f"{odd}/hotel_price_daily.parquet")
+    last = prices.groupby(["domain_id", "domain_hotel_id"]).crawled_at.max()
+    ages = (pd.Timestamp("2020-09-08") - last.dt.normalize()).dt.days
+    assert got == {k: int(v) for k, v in ages.items() if v > 7}
+
+
+def test_review_velocity_against_pandas(spark, sf001):
+    got = {r.id: (r.reviews_30d, r.reviews_90d, r.reviews_before) for r in
+           jobs.hotel_review_velocity(spark, sf001).collect()}
+    mapped = jobs.map_reviews(spark, sf001).toPandas()
+    age = (pd.Timestamp("2020-09-08") - pd.to_datetime(mapped.review_datetime)).dt.days
+    mapped = mapped.assign(age=age)
+    expected = {}
+    for hid, g in mapped.groupby("id"):
+        expected[hid] = (int(((g.age >= 1) & (g.age <= 30)).sum()), int(((g.age >= 1) & (g.age <= 90)).sum()),
+                         int((g.age >= 1).sum()))
+    assert got == expected
