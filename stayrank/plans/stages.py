@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stayrank.config import DEFAULT, RankConfig
 from stayrank.plans.pipeline import HotelBuild
 from stayrank.sources.readers import check_sources
-from stayrank.sources.sinks import counts_frame, is_complete, prepare_markers, read_table, write_table
+from stayrank.sources.sinks import counts_frame, prepare_markers, read_markers, read_table, write_table
 
 PREPROCESS_SOURCES = [
     "hotel_mapping", "hotel_price_daily", "hotel_quality", "hotel_facility", "roothotel_info",
@@ -73,11 +73,14 @@ def _write_all(spark: SparkSession, out_dir: str, build_id: str,
     submitted as concurrent Spark jobs and share the executors.
     """
     prepare_markers(spark, out_dir)
+    markers = read_markers(spark, out_dir)
 
     def one(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
         name, make = item
-        done = is_complete(spark, out_dir, name, build_id)
-        return name, done["row_count"] if done else write_table(make(), out_dir, name, build_id)
+        done = markers.get(name)
+        if done and done["build_id"] == build_id:
+            return name, done["row_count"]
+        return name, write_table(make(), out_dir, name, build_id)
 
     if len(tables) == 1:
         return [one(tables[0])]

@@ -44,19 +44,23 @@ def prepare_markers(spark: SparkSession, root: str) -> None:
     spark.createDataFrame([], MARKER_SCHEMA).write.mode("append").json(f"{_marker_folder(root)}/_created")
 
 
-def read_marker(spark: SparkSession, root: str, name: str) -> dict | None:
-    """The completion marker of table ``name`` under ``root``, if any.
+def read_markers(spark: SparkSession, root: str) -> dict[str, dict]:
+    """Every completion marker under ``root``, by table name.
 
     All markers live under one folder, read as a whole, so a table without a
-    marker reads as no row instead of a missing path.
+    marker is simply absent instead of a missing path.
     """
     try:
         markers = spark.read.schema(MARKER_SCHEMA).option("recursiveFileLookup", "true").json(
             _marker_folder(root))
     except AnalysisException:  # the folder itself does not exist yet
-        return None
-    rows = markers.filter(F.col("table_name") == name).take(1)
-    return rows[0].asDict() if rows else None
+        return {}
+    return {r["table_name"]: r.asDict() for r in markers.collect()}
+
+
+def read_marker(spark: SparkSession, root: str, name: str) -> dict | None:
+    """The completion marker of table ``name`` under ``root``, if any."""
+    return read_markers(spark, root).get(name)
 
 
 def write_table(df: DataFrame, root: str, name: str, build_id: str,
