@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stayrank.config import RankConfig
 from stayrank.operators import clean, mapping, scoring, serving
 
+# All frames below are made up for the tests.
 AS_OF = dt.date(2020, 9, 8)
 REVIEW_SCHEMA = "table_review_id long, domain_id long, domain_hotel_id long, id long, review_datetime date, score double"
 

@@ -8,6 +8,7 @@ from stayrank.operators import serving
 from stayrank.plans import jobs
 from stayrank.plans.pipeline import HotelBuild
 
+# Made-up hotels for the test: four hotels in two clusters.
 HOTELS = [
     (1, 1, "a", "Ha Noi", "Hoan Kiem", "Ha Noi street", 100.0, 10.0),
     (2, 1, "b", "Ha Noi", "Tay Ho", None, 80.0, 9.0),
