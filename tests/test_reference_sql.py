@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from stayrank import streaming
 from stayrank.plans import jobs
 from tests.compare import duck_rows, reference_sql, spark_rows, sql_names
 
@@ -12,7 +13,8 @@ from tests.compare import duck_rows, reference_sql, spark_rows, sql_names
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_query_matches_reference_sql(spark, data_root, name, folder):
     source = f"{data_root}/{folder}"
-    result = getattr(jobs, name)(spark, source)
+    result = getattr(jobs, name, None) or getattr(streaming, name)
+    result = result(spark, source)
     cols, expected = duck_rows(reference_sql(name), source)
     assert result.columns == cols
     got = spark_rows(result)
