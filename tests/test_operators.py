@@ -179,3 +179,10 @@ def test_future_reviews_can_be_left_out(spark):
     assert with_future[1] != without[1]
     import math
     assert abs(without[1] - (5 * 1.1 / 1.5 + 5 * (1 - math.exp(-2 / (1.44 * 3))))) < 1e-9
+
+
+def test_review_score_when_every_dated_score_is_null(spark):
+    import math
+    reviews = review_frame(spark, [(1, None, 10), (1, None, 20)])
+    got = scores(scoring.review_score(reviews, assignment(spark, {1: 2})))
+    assert abs(got[1] - 5 * (1 - math.exp(-2 / (1.44 * 2)))) < 1e-12
