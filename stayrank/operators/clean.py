@@ -52,9 +52,14 @@ SERVICE_COLUMNS = ["hotel_id", *QUALITY_SCORES, *AMENITY_FLAGS]
 
 
 def clean_services(quality: DataFrame, facility: DataFrame) -> DataFrame:
-    """One wide grade-and-amenity row per listing and distinct source pairing."""
-    joined = quality.join(facility, "hotel_id", "inner")
-    return joined.select(*SERVICE_COLUMNS).distinct()
+    """One wide grade-and-amenity row per listing and distinct source pairing.
+
+    Each side is made distinct before the join (map-side combined), so the
+    join emits every distinct (quality, facility) pair of a listing exactly
+    once, which is the result, and never multiplies repeated source rows.
+    """
+    joined = quality.distinct().join(facility.distinct(), "hotel_id", "inner")
+    return joined.select(*SERVICE_COLUMNS)
 
 
 def resolve_hotel_location(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.config import DEFAULT, RankConfig
@@ -78,9 +78,13 @@ def rejected_listings(listings: DataFrame, prices: DataFrame) -> DataFrame:
     )
     flagged = flagged.withColumn("reason", reason)
     failed = flagged.filter(F.col("reason").isNotNull())
-    order = Window.partitionBy(*LISTING_KEY).orderBy(F.col("id").asc())
-    survivors = flagged.filter(F.col("reason").isNull()).withColumn("_rn", F.row_number().over(order))
-    duplicates = survivors.filter(F.col("_rn") > 1).withColumn("reason", F.lit("duplicate"))
+    # The smallest surviving id per natural key is a grouped minimum that
+    # combines on the map side; joining it back marks the other survivors
+    # without gathering all rows of a key in one task.
+    survivors = flagged.filter(F.col("reason").isNull())
+    first = survivors.groupBy(*LISTING_KEY).agg(F.min("id").alias("_first_id"))
+    duplicates = survivors.join(first, LISTING_KEY, "inner").filter(
+        F.col("id") > F.col("_first_id")).withColumn("reason", F.lit("duplicate"))
     cols = ["id", *LISTING_KEY, "reason"]
     return failed.select(*cols).unionByName(duplicates.select(*cols))
 
