@@ -18,7 +18,12 @@ def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame
 
 
 def top_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int, rank_col: str = "_rn") -> DataFrame:
-    """At most ``n`` rows per ``keys`` in ``order``, numbered from 1 in ``rank_col``."""
+    """At most ``n`` rows per ``keys`` in ``order``, numbered from 1 in ``rank_col``.
+
+    Like ``keep_first`` this runs as a group limit before the shuffle, as
+    long as ``n`` is within ``spark.sql.optimizer.windowGroupLimitThreshold``
+    (1000 by default); the library's uses are 10 or fewer per group.
+    """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
 

@@ -28,7 +28,9 @@ def consolidate_offers(bridge: DataFrame, listings: DataFrame, hotels: DataFrame
 
     Offers are aggregated per hotel before the join with the hotel table, so
     the wide hotel rows are shuffled once, already one per key.  The offer
-    list is sorted by provider, then url.
+    list is sorted by provider, then url; its length is the hotel's number of
+    linked listings, which is bounded by the number of providers times the
+    listings a provider keeps for one hotel.
     """
     offers = bridge.select("id", *LISTING_KEY).join(
         listings.select(*LISTING_KEY, "avg_price", "url", "longitude_mapping", "latitude_mapping"),
