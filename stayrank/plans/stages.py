@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from stayrank.config import DEFAULT, RankConfig
 from stayrank.plans.pipeline import HotelBuild
 from stayrank.sources.readers import check_sources
-from stayrank.sources.sinks import counts_frame, prepare_markers, read_markers, read_table, write_table
+from stayrank.sources.sinks import (
+    IncompleteTable, counts_frame, prepare_markers, read_markers, read_table, write_table)
 
 PREPROCESS_SOURCES = [
     "hotel_mapping", "hotel_price_daily", "hotel_quality", "hotel_facility", "roothotel_info",
@@ -89,7 +90,12 @@ def _write_all(spark: SparkSession, out_dir: str, build_id: str,
 
 
 def _stored(spark: SparkSession, out_dir: str, build_id: str, mapping: dict[str, str]) -> dict[str, DataFrame]:
-    return {attr: read_table(spark, out_dir, name, build_id) for name, attr in mapping.items()}
+    """The written tables of ``mapping``, each required to be complete for this build."""
+    markers = read_markers(spark, out_dir)
+    missing = [n for n in mapping if (markers.get(n) or {}).get("build_id") != build_id]
+    if missing:
+        raise IncompleteTable(f"{missing} not complete for build {build_id}")
+    return {attr: read_table(spark, out_dir, name) for name, attr in mapping.items()}
 
 
 def preprocess_stage(spark: SparkSession, source_dir: str, out_dir: str, build_id: str,
