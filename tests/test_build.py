@@ -59,3 +59,19 @@ def test_serving_from_the_stored_build(spark, tiny, scratch):
     records = tables.search_json(key, 2, out_dir=f"{scratch}/json").collect()
     assert [r.value for r in spark.read.text(f"{scratch}/json").collect()] == [r.json for r in records]
     assert tables.top_provinces(1).count() <= 5
+
+
+def test_rerun_after_a_stop_writes_only_missing_tables(spark, tiny, scratch):
+    from stayrank.plans.stages import PREPROCESS_TABLES, _write_all
+
+    build = HotelBuild(spark, tiny)
+    # A stopped run: only the first two stage-one tables were completed.
+    done = list(PREPROCESS_TABLES.items())[:2]
+    _write_all(spark, scratch, "resumed", [(n, lambda a=a: getattr(build, a)) for n, a in done])
+    before = {n: spark.read.json(f"{scratch}/_complete/{n}").inputFiles() for n, _ in done}
+    counts = {r.table_name: r.row_count for r in stages.preprocess_stage(spark, tiny, scratch, "resumed").collect()}
+    assert set(counts) == set(PREPROCESS_TABLES)
+    for n, _ in done:
+        assert spark.read.json(f"{scratch}/_complete/{n}").inputFiles() == before[n]
+    for n in PREPROCESS_TABLES:
+        assert read_table(spark, scratch, n, "resumed").count() == counts[n]
