@@ -128,3 +128,13 @@ def test_single_key_search_equals_batch(ranked, all_keys):
     busiest = jobs.busiest_province(ranked)
     single = [(r.id, round(r.final_score, 6)) for r in serving.search_hotels(ranked, busiest, 2).collect()]
     assert single == batch[busiest]
+
+
+def test_search_batch_written_partitioned_by_key(spark, tiny, scratch):
+    result = jobs.search_batch(spark, tiny, out_dir=f"{scratch}/batch")
+    stored = spark.read.parquet(f"{scratch}/batch")
+    assert sorted(map(tuple, stored.select("key", "position", "id").collect())) == sorted(
+        map(tuple, result.select("key", "position", "id").collect()))
+    keys = {r.key for r in result.select("key").distinct().collect()}
+    files = spark.read.parquet(f"{scratch}/batch").inputFiles()
+    assert len({f.split("key=")[1].split("/")[0] for f in files}) == len(keys)
