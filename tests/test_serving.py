@@ -90,14 +90,19 @@ def brute_force_search(rows, key, page, lowest=False):
     return [(t[0]["id"], None if t[1] is None else round(t[1], 6)) for t in out[: 5 * page]]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def ranked(spark, sf001):
-    return jobs.ranked_table(HotelBuild(spark, sf001))
+def ranked(spark, folder):
+    return jobs.ranked_table(HotelBuild(spark, folder))
 
 
 @pytest.fixture(scope="module")
-def all_keys(spark, sf001):
-    return jobs._keys(spark, sf001)
+def all_keys(spark, folder):
+    return jobs._keys(spark, folder)
 
 
 def batch_results(df):
