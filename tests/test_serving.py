@@ -143,3 +143,39 @@ def test_search_batch_written_partitioned_by_key(spark, tiny, scratch):
     keys = {r.key for r in result.select("key").distinct().collect()}
     files = spark.read.parquet(f"{scratch}/batch").inputFiles()
     assert len({f.split("key=")[1].split("/")[0] for f in files}) == len(keys)
+
+
+def test_search_folded_equals_brute_force(spark, ranked):
+    from tests.test_functions import python_fold
+
+    rows = [r.asDict() for r in ranked.collect()]
+    folded = [{**h, **{c: python_fold(h[c]) for c in ("province_name", "district_name", "street_name")}}
+              for h in rows]
+    names = sorted({h["province_name"] for h in rows if h["province_name"]})
+    for name in names:
+        key = python_fold(name).upper()
+        candidates = {}
+        for h, score, weight in _candidates(folded, python_fold(key)):
+            best = candidates.get(h["id"])
+            rank = (score is not None, score or 0, weight)
+            if best is None or rank > best[0]:
+                candidates[h["id"]] = (rank, score)
+        expected = sorted(((i, s) for i, (_, s) in candidates.items()),
+                          key=lambda t: (t[1] is None, -(t[1] or 0), t[0]))[:10]
+        got = [(r.id, r.final_score) for r in serving.search_folded(ranked, key, 2).collect()]
+        assert [(i, None if s is None else round(s, 6)) for i, s in got] == [
+            (i, None if s is None else round(s, 6)) for i, s in expected], name
+
+
+def _candidates(rows, key):
+    """Weighted match rows plus the cluster expansion, as in the search rules."""
+    weights = {"province_name": 0.8, "district_name": 0.9, "street_name": 1.05}
+    matches = [(h, None if h["final_score"] is None else h["final_score"] * w, w)
+               for h in rows for c, w in weights.items() if h[c] is not None and key in h[c]]
+    counts = {}
+    for h, _, _ in matches:
+        counts[h["hotel_cluster"]] = counts.get(h["hotel_cluster"], 0) + 1
+    top = sorted(counts, key=lambda c: (-counts[c], c))[:2]
+    members = sorted((h for h in rows if h["hotel_cluster"] in top),
+                     key=lambda h: (h["final_score"] is None, -(h["final_score"] or 0), h["id"]))[:10]
+    return matches + [(h, None if h["final_score"] is None else h["final_score"] * 0.69, 0.69) for h in members]
