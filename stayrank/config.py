@@ -15,7 +15,7 @@ class RankConfig:
     review recency is measured against the ranking date 2020-09-08.
     """
 
-    # Reference date of the ranking; review ages are counted up to it.
+    # Date the ranking is computed for; review ages are counted up to it.
     as_of: _dt.date = _dt.date(2020, 9, 8)
 
     # Match acceptance: similarity strictly above this, best rank only.
