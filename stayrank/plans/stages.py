@@ -106,10 +106,13 @@ def preprocess_stage(spark: SparkSession, source_dir: str, out_dir: str, build_i
     counts = _write_all(spark, out_dir, build_id,
                         [(name, lambda a=attr: getattr(build, a)) for name, attr in PREPROCESS_TABLES.items()])
     written = dict(counts)
-    report = [(src, build.source(src).count(), table, written[table])
-              for src, table in SOURCE_FEEDS.items()]
-    _write_all(spark, out_dir, build_id, [("load_report", lambda: spark.createDataFrame(
-        report, "source_name string, rows_read bigint, written_table string, rows_kept bigint"))])
+    report = None
+    for src, table in SOURCE_FEEDS.items():
+        part = build.source(src).agg(F.count(F.lit(1)).alias("rows_read")).select(
+            F.lit(src).alias("source_name"), "rows_read", F.lit(table).alias("written_table"),
+            F.lit(written[table]).cast("long").alias("rows_kept"))
+        report = part if report is None else report.unionByName(part)
+    _write_all(spark, out_dir, build_id, [("load_report", lambda: report)])
     return counts_frame(spark, counts)
 
 
@@ -134,11 +137,11 @@ def clustering_stage(spark: SparkSession, out_dir: str, build_id: str, cfg: Rank
         "mapping_root": "consolidated_hotels", "mapping_review": "map_reviews",
         "mapping_service": "consolidate_services"})
     build = HotelBuild(spark, None, cfg, stored)
-    _write_all(spark, out_dir, build_id, [("hotel_cluster", lambda: build.cluster_assignment)])
     run = spark.createDataFrame(
         [(cfg.seed, cfg.clusters, cfg.kmeans_restarts, build_id)],
         "seed long, clusters_requested int, restarts int, build_id string")
-    _write_all(spark, out_dir, build_id, [("cluster_run", lambda: run)])
+    _write_all(spark, out_dir, build_id, [
+        ("hotel_cluster", lambda: build.cluster_assignment), ("cluster_run", lambda: run)])
     scored = HotelBuild(spark, None, cfg, {
         **stored, "cluster_assignment": read_table(spark, out_dir, "hotel_cluster", build_id)})
     counts = _write_all(spark, out_dir, build_id,

@@ -75,3 +75,14 @@ def test_rerun_after_a_stop_writes_only_missing_tables(spark, tiny, scratch):
         assert spark.read.json(f"{scratch}/_complete/{n}").inputFiles() == before[n]
     for n in PREPROCESS_TABLES:
         assert read_table(spark, scratch, n, "resumed").count() == counts[n]
+
+
+def test_load_report_counts_rows_read_and_kept(spark, tiny, scratch):
+    import pandas as pd
+
+    counts = {r.table_name: r.row_count for r in stages.preprocess_stage(spark, tiny, scratch, "report").collect()}
+    report = {r.source_name: r for r in read_table(spark, scratch, "load_report", "report").collect()}
+    assert set(report) == set(stages.SOURCE_FEEDS)
+    for source, row in report.items():
+        assert row.rows_read == len(pd.read_parquet(f"{tiny}/{source}.parquet"))
+        assert row.rows_kept == counts[row.written_table]
