@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pandas as pd
 
+from stayrank.config import RankConfig
 from stayrank.plans import jobs
 from stayrank.sources.readers import read_source
 from stayrank.sources.schemas import SOURCE_NAMES
@@ -114,3 +115,19 @@ def test_review_velocity_against_pandas(spark, sf001):
         expected[hid] = (int(((g.age >= 1) & (g.age <= 30)).sum()), int(((g.age >= 1) & (g.age <= 90)).sum()),
                          int((g.age >= 1).sum()))
     assert got == expected
+
+
+def test_model_prefers_top_positions(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from stayrank.operators import ml
+    from stayrank.plans.pipeline import HotelBuild
+
+    events = HotelBuild(spark, sf001).clean_logs
+    model = ml.fit_click_model(events, RankConfig())
+    examples = ml.click_examples(events, RankConfig()).limit(2000)
+    mean_at = {}
+    for position in (1.0, 20.0):
+        shown = examples.withColumn("rank_on_page", F.lit(position))
+        mean_at[position] = ml.booking_probability(model, shown).agg(F.avg("p_book")).first()[0]
+    assert mean_at[1.0] > mean_at[20.0]
