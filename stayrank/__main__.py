@@ -19,6 +19,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from stayrank import streaming
+from stayrank.config import RankConfig
 from stayrank.plans import jobs
 from stayrank.plans.serve import ServingTables
 
@@ -41,6 +42,9 @@ def main(argv: list[str] | None = None) -> None:
     build.add_argument("--seed", type=int)
     build.add_argument("--build-id")
     query = sub.add_parser("query", help="run one query and write its result")
+    for p in (build, query):
+        p.add_argument("--set", action="append", default=[], metavar="FIELD=VALUE",
+                       help="override a RankConfig field, e.g. --set clusters=50")
     query.add_argument("name", choices=sorted(_queries()))
     query.add_argument("--sources", required=True)
     query.add_argument("--out", required=True)
@@ -54,12 +58,14 @@ def main(argv: list[str] | None = None) -> None:
             serve.add_argument("--key", required=True)
     args = parser.parse_args(argv)
 
+    settings = dict(item.split("=", 1) for item in getattr(args, "set", []))
+    cfg = RankConfig().with_settings(settings)
     spark = SparkSession.builder.appName(f"stayrank-{args.command}").getOrCreate()
     if args.command == "build":
-        jobs.full_build(spark, args.sources, out_dir=args.out, as_of=args.as_of, seed=args.seed,
+        jobs.full_build(spark, args.sources, cfg=cfg, out_dir=args.out, as_of=args.as_of, seed=args.seed,
                         build_id=args.build_id)
     elif args.command == "query":
-        _queries()[args.name](spark, args.sources).write.mode("overwrite").parquet(args.out)
+        _queries()[args.name](spark, args.sources, cfg=cfg).write.mode("overwrite").parquet(args.out)
     else:
         tables = ServingTables.load(spark, args.build, args.build_id)
         if args.command == "search":

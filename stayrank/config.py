@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -94,5 +94,23 @@ class RankConfig:
     def as_of_literal(self) -> str:
         return self.as_of.isoformat()
 
+    def with_settings(self, settings: dict[str, str]) -> "RankConfig":
+        """A copy with fields replaced from text values, parsed by each field's type."""
+        changes = {}
+        for name, text in settings.items():
+            if name not in self.__dataclass_fields__:
+                raise KeyError(f"unknown setting {name}")
+            current = getattr(self, name)
+            if isinstance(current, bool):
+                value = text.strip().lower() in ("1", "true", "yes", "on")
+            elif isinstance(current, _dt.date):
+                value = _dt.date.fromisoformat(text)
+            elif isinstance(current, tuple):
+                value = tuple(x.strip() for x in text.split(",") if x.strip())
+            else:
+                value = type(current)(text)
+            changes[name] = value
+        return replace(self, **changes)
+
 
 DEFAULT = RankConfig()

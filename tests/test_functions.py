@@ -94,3 +94,15 @@ def test_fold_text_equals_unicode_folding_on_every_stored_name(spark, sf001):
     rows = names.distinct().select("n", fold_text(F.col("n")).alias("f")).collect()
     assert len(rows) > 1000
     assert all(r.f == python_fold(r.n) for r in rows)
+
+
+def test_settings_parse_by_field_type():
+    import datetime as dt
+    from stayrank.config import RankConfig
+
+    cfg = RankConfig().with_settings({"clusters": "50", "min_similarity": "0.9", "as_of": "2021-01-02",
+                                      "repair_longitude": "true"})
+    assert (cfg.clusters, cfg.min_similarity, cfg.as_of, cfg.repair_longitude) == (
+        50, 0.9, dt.date(2021, 1, 2), True)
+    with pytest.raises(KeyError):
+        RankConfig().with_settings({"no_such_field": "1"})
