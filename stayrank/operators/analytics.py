@@ -209,3 +209,15 @@ def hotel_review_velocity(mapped_reviews: DataFrame, as_of: str) -> DataFrame:
         F.count(F.when(age >= 1, 1)).alias("reviews_before"),
         F.avg(F.when(quarter, F.col("score"))).alias("avg_score_90d"),
     )
+
+
+def stale_prices_by_provider(prices: DataFrame, as_of: str, max_age_days: int = 7) -> DataFrame:
+    """Per provider: crawled listings, listings whose latest crawl is stale, and their share."""
+    latest = prices.groupBy(*LISTING_KEY).agg(F.max("crawled_at").alias("last_crawled_at"))
+    age = F.datediff(F.lit(as_of).cast("date"), utc_date(F.col("last_crawled_at")))
+    agg = latest.groupBy("domain_id").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count(F.when(age > max_age_days, 1)).alias("stale_listings"),
+    )
+    return agg.select("domain_id", "listings", "stale_listings",
+                      (F.col("stale_listings") / F.col("listings")).alias("stale_share"))

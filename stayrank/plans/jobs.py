@@ -291,6 +291,11 @@ def stale_listing_prices(spark, source_dir, cfg=DEFAULT, max_age_days=7):
         read_source(spark, source_dir, "hotel_price_daily"), cfg.as_of_literal(), max_age_days)
 
 
+def stale_prices_by_provider(spark, source_dir, cfg=DEFAULT, max_age_days=7):
+    return analytics.stale_prices_by_provider(
+        read_source(spark, source_dir, "hotel_price_daily"), cfg.as_of_literal(), max_age_days)
+
+
 def hotel_review_velocity(spark, source_dir, cfg=DEFAULT):
     return analytics.hotel_review_velocity(_build(spark, source_dir, cfg).map_reviews, cfg.as_of_literal())
 
