@@ -176,6 +176,12 @@ def full_build(spark, source_dir, cfg=DEFAULT, out_dir=None, as_of=None, seed=No
 # ----------------------------------------------------------------- serving
 
 def search_hotels(spark, source_dir, key=None, page=2, cfg=DEFAULT):
+    """Location search over the ranked table built from the sources.
+
+    ``key`` defaults to the province with most ranked hotels; ``page`` p
+    returns the first 5 p rows.  The other single-key jobs take the same
+    parameters.
+    """
     hotels = ranked_table(_build(spark, source_dir, cfg))
     key = busiest_province(hotels) if key is None else key
     return serving.search_hotels(hotels, key or "", page, cfg)
