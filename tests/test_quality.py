@@ -9,7 +9,6 @@ import pandas as pd
 
 from stayrank.config import RankConfig
 from stayrank.plans import jobs
-from stayrank.sources.readers import read_source
 from stayrank.sources.schemas import SOURCE_NAMES
 
 
