@@ -86,3 +86,20 @@ def test_load_report_counts_rows_read_and_kept(spark, tiny, scratch):
     for source, row in report.items():
         assert row.rows_read == len(pd.read_parquet(f"{tiny}/{source}.parquet"))
         assert row.rows_kept == counts[row.written_table]
+
+
+def test_stored_build_answers_lowest_price_and_provinces(spark, tiny, scratch):
+    import json
+
+    from stayrank.operators import serving
+    from stayrank.plans.serve import ServingTables
+
+    hotels = jobs.full_build(spark, tiny, out_dir=scratch, build_id="served2")
+    tables = ServingTables.load(spark, scratch, "served2").keep_in_memory()
+    key = jobs.busiest_province(hotels)
+    records = tables.lowest_price_json(key, 1, out_dir=f"{scratch}/lp").collect()
+    assert [json.loads(r.json)["id"] for r in records] == [
+        r.id for r in serving.lowest_price_hotels(hotels, key, 1).collect()]
+    provinces = [json.loads(r.json) for r in tables.top_provinces_json(1, out_dir=f"{scratch}/tp").collect()]
+    assert [(p["province_name"], p["count"]) for p in provinces] == [
+        tuple(r) for r in serving.top_provinces(hotels, 1).collect()]
