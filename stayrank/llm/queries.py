@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stayrank.llm.repeats import remove_repeats
 from stayrank.llm.simhash import simhash_groups
 
 
@@ -14,3 +16,10 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group all documents whose SimHash fingerprints of 4-word shingles are within 4 bits."""
     return simhash_groups(_table(spark, source_dir, "documents"), shingle_words=4, radius=4)
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove every word inside a 20-word run that started earlier; show what is left as a digest."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs, window=20, layout=False).select(
+        "row.doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
