@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayrank.llm.identifiers import KINDS, find_identifiers
+from stayrank.llm.line_frequency import quality_verdicts
 from stayrank.llm.repeats import remove_repeats
 from stayrank.llm.simhash import simhash_groups
 
@@ -23,3 +25,27 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     return remove_repeats(docs, window=20, layout=False).select(
         "row.doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word and repetition counts of every document, and whether the quality rules keep it."""
+    return quality_verdicts(_table(spark, source_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        F.coalesce(F.size("removed_lines"), F.lit(0)).alias("n_removed_lines"))
+
+
+def personal_identifiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every document holds e-mail and IP addresses, card and phone numbers, disguised ones included."""
+    found = find_identifiers(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    names = F.array(*map(F.lit, KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(number: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == number)).cast("long").alias(f"n_{KINDS[number]}")
+
+    return found.select(
+        "row.doc_id", *map(count, range(len(KINDS))),
+        F.sha2(listed(F.filter("spans", lambda s: s["plain"])), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from stayrank.llm.arrays import (binary_column, from_binary, text_buffers, whole_groups, window_hashes,
                                  word_hashes, word_spans)
+from stayrank.llm.rows import other_columns
 
 #: Text per group; a task needs about fifteen times as much memory.
 GROUP_BYTES = 12 << 20
@@ -194,10 +195,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, layout: bool = True, group
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = size // group_bytes + 1
     bits = max(1, min(18, int(groups).bit_length()))
-    rest = [F.col(c) for c in docs.columns if c != "text"]
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     base = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int").alias("part"), number.alias("doc_id"),
-                       F.col("text").cast("binary").alias("text"), F.struct(*rest).alias("rest"))
+                       F.col("text").cast("binary").alias("text"), other_columns(docs).alias("rest"))
 
     def exchanged(sent: DataFrame, answer: Callable) -> DataFrame:
         return sent.repartition("slot").sortWithinPartitions("slot").mapInArrow(answer, "part int, keys binary")
