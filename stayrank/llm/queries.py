@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrank.llm.identifiers import KINDS, find_identifiers
 from stayrank.llm.line_frequency import quality_verdicts
+from stayrank.llm.packing import pack_documents
 from stayrank.llm.repeats import remove_repeats
 from stayrank.llm.simhash import simhash_groups
+from stayrank.llm.token_files import read_token_files, write_token_files
+from stayrank.session import new_run_folder
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -49,3 +54,21 @@ def personal_identifiers(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "row.doc_id", *map(count, range(len(KINDS))),
         F.sha2(listed(F.filter("spans", lambda s: s["plain"])), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_file_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all documents as token files, read the files back and show what each document holds there."""
+    folder = new_run_folder(spark, "token-files")
+    write_token_files(_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), folder, end_id=2)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pack all documents into sequences of at most 2048 tokens."""
+    pieces = pack_documents(_table(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json"), 2048, end_id=0)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
