@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayrank.llm.embeddings import near_duplicate_vectors
 from stayrank.llm.identifiers import KINDS, find_identifiers
 from stayrank.llm.line_frequency import quality_verdicts
 from stayrank.llm.packing import pack_documents
@@ -72,3 +73,8 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens."""
     pieces = pack_documents(_table(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json"), 2048, end_id=0)
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Link all embeddings with a cosine of 0.9 or more and keep one of each group."""
+    return near_duplicate_vectors(_table(spark, source_dir, "embeddings"), threshold=0.9)

@@ -19,6 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayrank.llm.arrays import whole_groups
+from stayrank.llm.buckets import comparison_cells
 from stayrank.llm.components import connected_components
 from stayrank.session import ensure_checkpointing
 
@@ -82,41 +84,19 @@ def near_links(values: DataFrame, radius: int) -> DataFrame:
     masks = F.array(*[F.lit(m) for m in covering_masks(radius)])
     keyed = values.select("node", "fingerprint", F.posexplode(masks).alias("mask_no", "mask")).select(
         "mask_no", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("masked"), "node", "fingerprint")
-    sizes = keyed.groupBy("mask_no", "masked").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
-    cells = (keyed.join(sizes, ["mask_no", "masked"]).withColumn("blocks", blocks).withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select(F.xxhash64("mask_no", "masked", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
-                     "node", "fingerprint"))
+    cells = comparison_cells(keyed, ["mask_no", "masked"], "fingerprint", BLOCK).select("cell", "node", "fingerprint")
     sorted_cells = cells.repartition("cell").sortWithinPartitions("cell")
     kind = values.schema["node"].dataType.simpleString()
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell, node, value in _whole_groups(batches):
+        for group in whole_groups(batches):
+            cell, node, value = (c.to_numpy() for c in group.columns)
             a, b = _forest(cell, value.view(np.uint64), radius)
             yield pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b])], names=["a", "b"])
 
     return sorted_cells.mapInArrow(link, f"a {kind}, b {kind}").distinct()
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """Column arrays of sorted batches, re-cut so that no run of the first column is split."""
-    rest: list[np.ndarray] | None = None
-    for batch in batches:
-        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-        if rest is not None:
-            columns = [np.concatenate(pair) for pair in zip(rest, columns)]
-        if not len(columns[0]):
-            continue
-        cut = int(np.searchsorted(columns[0], columns[0][-1]))
-        rest = [c[cut:] for c in columns]
-        if cut:
-            yield [c[:cut] for c in columns]
-    if rest is not None and len(rest[0]):
-        yield rest
-
-
 def _forest(group: np.ndarray, value: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of linked pairs within runs of ``group``; large runs give a spanning forest."""
     starts = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
