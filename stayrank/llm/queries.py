@@ -14,6 +14,7 @@ from stayrank.llm.packing import pack_documents
 from stayrank.llm.repeats import remove_repeats
 from stayrank.llm.simhash import simhash_groups
 from stayrank.llm.token_files import read_token_files, write_token_files
+from stayrank.llm.toxicity import fit_toxicity, score_toxicity
 from stayrank.session import new_run_folder
 
 
@@ -78,3 +79,12 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Link all embeddings with a cosine of 0.9 or more and keep one of each group."""
     return near_duplicate_vectors(_table(spark, source_dir, "embeddings"), threshold=0.9)
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of all documents; a fifth of the labelled ones, chosen by checksum, is held out from learning."""
+    docs, labels = _table(spark, source_dir, "documents").select("doc_id", "text"), _table(spark, source_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = fit_toxicity(docs.join(labels.select("doc_id", "toxic"), "doc_id").filter(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
