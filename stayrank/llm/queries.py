@@ -11,6 +11,7 @@ from stayrank.llm.embeddings import near_duplicate_vectors
 from stayrank.llm.identifiers import KINDS, find_identifiers
 from stayrank.llm.line_frequency import quality_verdicts
 from stayrank.llm.packing import pack_documents
+from stayrank.llm.pieces import decode_pieces, encode_pieces
 from stayrank.llm.repeats import remove_repeats
 from stayrank.llm.simhash import simhash_groups
 from stayrank.llm.token_files import read_token_files, write_token_files
@@ -88,3 +89,13 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     model = fit_toxicity(docs.join(labels.select("doc_id", "toxic"), "doc_id").filter(~held_out))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def sentencepiece_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode all documents with a SentencePiece model, decode the ids and tell whether the text came back."""
+    docs, model = _table(spark, source_dir, "documents"), tokenizer_file("piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(docs, model), model)
+    back = decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.crc32("ids").alias("ids_crc32"), F.xxhash64("text").alias("decoded"))
+    source = docs.select("doc_id", F.xxhash64("text").alias("source")).distinct()
+    return back.join(source, "doc_id").select("doc_id", "n_tokens", "ids_crc32", (F.col("decoded") == F.col("source")).alias("restored"))
