@@ -74,12 +74,12 @@ def _write_all(spark: SparkSession, out_dir: str, build_id: str,
     submitted as concurrent Spark jobs and share the executors.
     """
     prepare_markers(spark, out_dir)
-    markers = read_markers(spark, out_dir)
+    markers = read_markers(spark, out_dir, build_id)
 
     def one(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
         name, make = item
         done = markers.get(name)
-        if done and done["build_id"] == build_id:
+        if done:
             return name, done["row_count"]
         return name, write_table(make(), out_dir, name, build_id)
 
@@ -91,11 +91,11 @@ def _write_all(spark: SparkSession, out_dir: str, build_id: str,
 
 def _stored(spark: SparkSession, out_dir: str, build_id: str, mapping: dict[str, str]) -> dict[str, DataFrame]:
     """The written tables of ``mapping``, each required to be complete for this build."""
-    markers = read_markers(spark, out_dir)
-    missing = [n for n in mapping if (markers.get(n) or {}).get("build_id") != build_id]
+    markers = read_markers(spark, out_dir, build_id)
+    missing = [n for n in mapping if n not in markers]
     if missing:
         raise IncompleteTable(f"{missing} not complete for build {build_id}")
-    return {attr: read_table(spark, out_dir, name) for name, attr in mapping.items()}
+    return {attr: read_table(spark, out_dir, name, build_id) for name, attr in mapping.items()}
 
 
 def preprocess_stage(spark: SparkSession, source_dir: str, out_dir: str, build_id: str,

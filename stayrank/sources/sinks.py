@@ -1,13 +1,17 @@
-"""Writing build tables: full refresh, with a completion marker per table.
+"""Writing build tables: a folder per write, published by a marker.
 
-A table counts as written for a build only when its marker, written after
-the data, names that build.  Stages read only marked tables, so a stage
-never sees the partial output of a stopped run, and a rerun of the same
-build skips the tables that are already complete.
+A write goes to a new folder and counts only once its marker, added after the
+data, names that folder.  A failed rebuild therefore leaves the earlier
+version readable and complete, readers see published versions only, and a
+rerun of the same build skips the tables it had completed.  Earlier versions
+stay until the owner of the folder removes them.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +21,8 @@ MARKER_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("build_id", T.StringType()),
     T.StructField("row_count", T.LongType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("published_at", T.LongType()),
 ])
 
 
@@ -24,14 +30,6 @@ class IncompleteTable(RuntimeError):
     pass
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
-
-
-def _marker_path(root: str, name: str) -> str:
-    return f"{_marker_folder(root)}/{name}"
-
-
 def _marker_folder(root: str) -> str:
     return f"{root.rstrip('/')}/_complete"
 
@@ -44,51 +42,40 @@ def prepare_markers(spark: SparkSession, root: str) -> None:
     spark.createDataFrame([], MARKER_SCHEMA).write.mode("append").json(f"{_marker_folder(root)}/_created")
 
 
-def read_markers(spark: SparkSession, root: str) -> dict[str, dict]:
-    """Every completion marker under ``root``, by table name.
-
-    All markers live under one folder, read as a whole, so a table without a
-    marker is simply absent instead of a missing path.
-    """
+def read_markers(spark: SparkSession, root: str, build_id: str | None = None) -> dict[str, dict]:
+    """The latest marker of every table under ``root``, by table name; of one build if given."""
     try:
         markers = spark.read.schema(MARKER_SCHEMA).option("recursiveFileLookup", "true").json(
             _marker_folder(root))
     except AnalysisException:  # the folder itself does not exist yet
         return {}
-    return {r["table_name"]: r.asDict() for r in markers.collect()}
-
-
-def read_marker(spark: SparkSession, root: str, name: str) -> dict | None:
-    """The completion marker of table ``name`` under ``root``, if any."""
-    return read_markers(spark, root).get(name)
+    if build_id is not None:
+        markers = markers.filter(F.col("build_id") == build_id)
+    return {r["table_name"]: r.asDict() for r in sorted(markers.collect(), key=lambda r: r["published_at"])}
 
 
 def write_table(df: DataFrame, root: str, name: str, build_id: str,
                 partition_by: list[str] | None = None) -> int:
-    """Replace table ``name`` under ``root`` by ``df`` and mark it complete."""
+    """Write ``df`` as the new version of table ``name`` under ``root`` and publish it."""
     spark = df.sparkSession
-    path = table_path(root, name)
+    folder = f"{name}/{uuid.uuid4().hex}"
     written = Observation(f"rows_{name}")
-    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(f"{root.rstrip('/')}/{folder}")
     rows = written.get["rows"]
-    marker = spark.createDataFrame([(name, build_id, rows)], MARKER_SCHEMA)
-    marker.coalesce(1).write.mode("overwrite").json(_marker_path(root, name))
+    marker = spark.createDataFrame([(name, build_id, rows, folder, time.time_ns())], MARKER_SCHEMA)
+    marker.coalesce(1).write.mode("append").json(f"{_marker_folder(root)}/{name}")
     return rows
 
 
-def is_complete(spark: SparkSession, root: str, name: str, build_id: str) -> dict | None:
-    marker = read_marker(spark, root, name)
-    return marker if marker and marker["build_id"] == build_id else None
-
-
 def read_table(spark: SparkSession, root: str, name: str, build_id: str | None = None) -> DataFrame:
-    """Read a written table; with ``build_id`` only if that build completed it."""
-    if build_id is not None and not is_complete(spark, root, name, build_id):
-        raise IncompleteTable(f"{name} is not complete for build {build_id}")
-    return spark.read.parquet(table_path(root, name))
+    """The latest published version of a table; with ``build_id`` the one of that build."""
+    marker = read_markers(spark, root, build_id).get(name)
+    if marker is None:
+        raise IncompleteTable(f"{name} is not complete" + (f" for build {build_id}" if build_id else ""))
+    return spark.read.parquet(f"{root.rstrip('/')}/{marker['folder']}")
 
 
 def write_json_lines(records: DataFrame, path: str) -> None:

@@ -103,3 +103,21 @@ def test_stored_build_answers_lowest_price_and_provinces(spark, tiny, scratch):
     provinces = [json.loads(r.json) for r in tables.top_provinces_json(1, out_dir=f"{scratch}/tp").collect()]
     assert [(p["province_name"], p["count"]) for p in provinces] == [
         tuple(r) for r in serving.top_provinces(hotels, 1).collect()]
+
+
+def test_a_failed_rebuild_leaves_the_earlier_build_complete(spark, scratch):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from stayrank.sources.sinks import IncompleteTable, read_markers, write_table
+
+    write_table(spark.range(10), scratch, "t", "first")
+    with pytest.raises(Exception, match="stopped"):
+        write_table(spark.range(5).select(F.raise_error(F.lit("stopped")).cast("long").alias("id")), scratch, "t", "second")
+    assert read_table(spark, scratch, "t").count() == 10
+    assert read_markers(spark, scratch, "first")["t"]["row_count"] == 10
+    with pytest.raises(IncompleteTable):
+        read_table(spark, scratch, "t", "second")
+    write_table(spark.range(7), scratch, "t", "second")
+    assert read_table(spark, scratch, "t").count() == 7
+    assert read_table(spark, scratch, "t", "first").count() == 10
