@@ -88,7 +88,10 @@ def repair_coordinates(offers: DataFrame, cfg: RankConfig = DEFAULT) -> DataFram
     and keeping hotels whose providers have no coordinates.
     """
     needed = ["longitude", "latitude"] if cfg.keep_without_provider_coordinates else COORDS
-    complete = offers.dropna(subset=needed)
+    present = F.lit(True)
+    for name in needed:
+        present = present & F.col(name).isNotNull()
+    complete = offers.filter(present)
     fixed = complete.withColumn("latitude", repaired_latitude(cfg)).withColumn(
         "longitude", repaired_longitude(cfg))
     return fixed.filter(inside_box(cfg)).drop("longitude_mapping", "latitude_mapping")

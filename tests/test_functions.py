@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,7 +78,6 @@ def test_dates_are_utc_whatever_the_session_zone(spark):
 
 def python_fold(text):
     import re
-    import unicodedata
     if text is None:
         return None
     base = "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.combining(c))
@@ -106,3 +107,9 @@ def test_settings_parse_by_field_type():
         50, 0.9, dt.date(2021, 1, 2), True)
     with pytest.raises(KeyError):
         RankConfig().with_settings({"no_such_field": "1"})
+
+
+def test_folding_does_not_depend_on_how_a_letter_is_composed(spark):
+    composed = ["й", "ΐ", "ё", "が", "ệ", "Ǻ"]
+    decomposed = [unicodedata.normalize("NFD", c) for c in composed]
+    assert one_column(spark, composed, fold_text, "string") == one_column(spark, decomposed, fold_text, "string")
