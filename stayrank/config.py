@@ -74,10 +74,6 @@ class RankConfig:
     # Size bound (rows) below which a side of a join is broadcast.
     broadcast_max_rows: int = 200_000
 
-    # Streaming: how late (event time) an action may arrive and still count.
-    late_allowance: str = "3 days"
-    dedup_allowance: str = "7 days"
-
     # Click-through model.
     holdout_modulus: int = 10
     model_features: tuple = field(

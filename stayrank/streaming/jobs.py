@@ -2,54 +2,44 @@
 
 Each job runs until the available input is processed (``availableNow``),
 keeps its progress in a checkpoint folder, and can be restarted from it
-without losing or double counting an event.  Event ids are de-duplicated
-with state bounded by an event-time allowance.
+without losing or double counting an event, however late it arrives.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrank.config import DEFAULT, RankConfig
 from stayrank.functions.actions import folded_action
-from stayrank.functions.time import utc_date
-from stayrank.operators.common import broadcast_if_small
 from stayrank.plans.pipeline import HotelBuild
 from stayrank.session import new_run_folder
-from stayrank.sources.sinks import write_table
+from stayrank.sources.sinks import prepare_markers, read_table, write_table
+from stayrank.streaming.batches import publish_batch, publish_new_events, read_batch, read_batches
 from stayrank.streaming.sources import read_stream
-from stayrank.streaming.upsert import create_table, upsert_partitions
-
 
-def _folders(spark: SparkSession, label: str, out_dir: str | None) -> tuple[str, str]:
-    base = out_dir or new_run_folder(spark, label)
-    return f"{base}/table", f"{base}/checkpoint"
+MAPPED = ("logging_id long, user_id long, session_id long, action_name string, id long, rank_on_page int, "
+          "reviews_number int, star_number int, rating_level int, overall_score double, price long")
 
 
-def _events(spark: SparkSession, source_dir: str, cfg: RankConfig, allowance: str) -> DataFrame:
-    """The streamed action log with each event id once (within the allowance)."""
-    stream = read_stream(spark, source_dir, "hotel_logging")
-    return stream.withWatermark("created_at", allowance).dropDuplicatesWithinWatermark(["id"])
+def _run(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Hand every new micro-batch of ``stream`` to ``handle`` and wait until the input is used up."""
+    prepare_markers(stream.sparkSession, root)
+    query = stream.writeStream.foreachBatch(handle).option(
+        "checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
-def _run(writer, checkpoint: str, spark: SparkSession, state_partitions: int | None = None):
-    """Start the query, process what is available, and wait for it to finish.
+def _run_events(spark: SparkSession, source_dir: str, root: str, table: str,
+                added: Callable[[DataFrame], DataFrame]) -> None:
+    """Publish ``added(new events)`` to ``table`` for every micro-batch of the action log."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        publish_new_events(batch, root, batch_id)
+        publish_batch(added(read_batch(spark, root, "events", batch_id)), root, table, batch_id)
 
-    A stateful query fixes its number of state partitions at its first start
-    (kept in the checkpoint).  It is taken from ``state_partitions``, by
-    default the cluster's parallelism, rather than from the batch shuffle
-    width, which is sized for the largest batch shuffles.
-    """
-    width = str(state_partitions or spark.sparkContext.defaultParallelism)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", width)
-    try:
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-    query.awaitTermination()
-    return query
+    _run(read_stream(spark, source_dir, "hotel_logging"), root, handle)
 
 
 def stream_mapped_logs(spark: SparkSession, source_dir: str, cfg: RankConfig = DEFAULT,
@@ -59,88 +49,73 @@ def stream_mapped_logs(spark: SparkSession, source_dir: str, cfg: RankConfig = D
     The set of known hotels is computed once from the sources and stored, so
     every micro-batch joins against a static table instead of rebuilding it.
     """
-    table, checkpoint = _folders(spark, "stream-mapped-logs", out_dir)
-    base = table.rsplit("/", 1)[0]
-    known_path = f"{base}/known_hotels"
+    root = out_dir or new_run_folder(spark, "stream-mapped-logs")
     bridge = HotelBuild(spark, source_dir, cfg).listing_hotel_bridge
-    write_table(bridge.select(F.col("id").alias("hotel_id")).distinct(), base, "known_hotels", "stream")
-    # Adaptive execution does not run inside micro-batches, so a hot hotel
-    # would land in one task of a shuffle join: the static side is broadcast
-    # once its size is proven small.
-    known = broadcast_if_small(spark.read.parquet(known_path), cfg.broadcast_max_rows)
-    events = _events(spark, source_dir, cfg, cfg.dedup_allowance).join(known, "hotel_id", "left_semi")
-    mapped = events.select(
-        F.col("id").alias("logging_id"), "user_id", "session_id", "action_name", F.col("hotel_id").alias("id"),
-        "rank_on_page", "reviews_number", "star_number", "rating_level", "overall_score", "price")
-    _run(mapped.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint, spark)
-    return spark.read.parquet(table)
+    write_table(bridge.select(F.col("id").alias("hotel_id")).distinct(), root, "known_hotels", "stream")
+    known = read_table(spark, root, "known_hotels")
+
+    def mapped(events: DataFrame) -> DataFrame:
+        # An inner join with distinct ids, which adaptive execution can split at a hot hotel.
+        return events.join(known, "hotel_id").select(
+            F.col("id").alias("logging_id"), "user_id", "session_id", "action_name", F.col("hotel_id").alias("id"),
+            "rank_on_page", "reviews_number", "star_number", "rating_level", "overall_score", "price")
+
+    _run_events(spark, source_dir, root, "mapped", mapped)
+    return read_batches(spark, root, "mapped", MAPPED)
 
 
 def stream_hotel_actions_hourly(spark: SparkSession, source_dir: str, cfg: RankConfig = DEFAULT,
                                 out_dir: str | None = None) -> DataFrame:
-    """Hourly search, click and book counts per hotel by event time, late events included.
+    """Hourly search, click and book counts per hotel by event time, late events included."""
+    root = out_dir or new_run_folder(spark, "stream-hourly")
+    actions = {"searches": "search", "clicks": "click", "books": "book"}
 
-    State is kept per (hotel, hour) until the event-time allowance has
-    passed; changed rows replace their stored version, partition by day.
-    """
-    table, checkpoint = _folders(spark, "stream-hourly", out_dir)
-    events = _events(spark, source_dir, cfg, cfg.late_allowance)
-    acted = events.withColumn("action", folded_action(F.col("action_name"))).filter(F.col("action").isNotNull())
-    counts = acted.groupBy(F.col("hotel_id").alias("id"), F.window("created_at", "1 hour").alias("w")).agg(
-        F.count(F.when(F.col("action") == "search", 1)).alias("searches"),
-        F.count(F.when(F.col("action") == "click", 1)).alias("clicks"),
-        F.count(F.when(F.col("action") == "book", 1)).alias("books"),
-    ).select("id", F.col("w.start").alias("hour"), "searches", "clicks", "books",
-             utc_date(F.col("w.start")).alias("day"))
+    def counted(events: DataFrame) -> DataFrame:
+        acted = events.withColumn("action", folded_action(F.col("action_name"))).filter(F.col("action").isNotNull())
+        return acted.groupBy(F.col("hotel_id").alias("id"), F.window("created_at", "1 hour")["start"].alias("hour")).agg(
+            *[F.count(F.when(F.col("action") == action, 1)).alias(name) for name, action in actions.items()])
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, table, ["id", "hour"], "day")
-
-    create_table(spark, table, counts.schema, "day")
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint, spark)
-    return spark.read.parquet(table).select("id", "hour", "searches", "clicks", "books")
+    _run_events(spark, source_dir, root, "hourly", counted)
+    parts = read_batches(spark, root, "hourly", "id long, hour timestamp, searches long, clicks long, books long")
+    return parts.groupBy("id", "hour").agg(*[F.sum(name).alias(name) for name in actions])
 
 
 def stream_trending_provinces(spark: SparkSession, source_dir: str, cfg: RankConfig = DEFAULT,
                               out_dir: str | None = None) -> DataFrame:
     """Running action count per province of the ranked hotels; each event counted once.
 
-    The ranked table is built once and stored; the running counts (one row
-    per province) are rewritten after every micro-batch.
+    The ranked table is built once and stored; a micro-batch adds one row per
+    province it has actions for.
     """
-    table, checkpoint = _folders(spark, "stream-provinces", out_dir)
-    base = table.rsplit("/", 1)[0]
+    root = out_dir or new_run_folder(spark, "stream-provinces")
     ranked = HotelBuild(spark, source_dir, cfg).rank_hotels
-    write_table(ranked.select(F.col("id").alias("hotel_id"), "province_name"), base, "hotel_provinces", "stream")
-    provinces = broadcast_if_small(spark.read.parquet(f"{base}/hotel_provinces"), cfg.broadcast_max_rows)
-    events = _events(spark, source_dir, cfg, cfg.dedup_allowance)
-    counts = events.join(provinces, "hotel_id", "inner").groupBy("province_name").agg(
-        F.count(F.lit(1)).alias("action_count"))
+    write_table(ranked.select(F.col("id").alias("hotel_id"), "province_name"), root, "hotel_provinces", "stream")
+    provinces = read_table(spark, root, "hotel_provinces")
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+    def counted(events: DataFrame) -> DataFrame:
+        # Counted per hotel first, so that a hot hotel is one row in the join.
+        hotels = events.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("actions"))
+        return hotels.join(provinces, "hotel_id").groupBy("province_name").agg(F.sum("actions").alias("action_count"))
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(replace), checkpoint, spark)
-    return spark.read.parquet(table).orderBy(F.col("action_count").desc(), F.col("province_name").asc())
+    _run_events(spark, source_dir, root, "provinces", counted)
+    parts = read_batches(spark, root, "provinces", "province_name string, action_count long")
+    return parts.groupBy("province_name").agg(F.sum("action_count").alias("action_count")).orderBy(
+        F.col("action_count").desc(), F.col("province_name").asc())
 
 
 def stream_listing_mean_price(spark: SparkSession, source_dir: str, cfg: RankConfig = DEFAULT,
-                              out_dir: str | None = None, buckets: int = 16) -> DataFrame:
-    """Keep each listing's mean crawled price current, merged into the stored table by listing.
+                              out_dir: str | None = None) -> DataFrame:
+    """Keep each listing's mean crawled price current as price crawls arrive.
 
-    Running sums and counts live in the stream state; every changed listing
-    replaces its stored row.  Rows are spread over hash buckets so a batch
-    rewrites only the buckets it touches.
+    A micro-batch adds the sum and number of prices of the listings it has.
     """
-    table, checkpoint = _folders(spark, "stream-listing-price", out_dir)
-    prices = read_stream(spark, source_dir, "hotel_price_daily")
+    root = out_dir or new_run_folder(spark, "stream-listing-price")
     keys = ["domain_id", "domain_hotel_id"]
-    running = prices.groupBy(*keys).agg(F.avg("final_amount_min").alias("avg_price")).withColumn(
-        "bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, table, keys, "bucket")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy(*keys).agg(F.sum("final_amount_min").alias("total"), F.count("final_amount_min").alias("prices"))
+        publish_batch(sums, root, "prices", batch_id)
 
-    create_table(spark, table, running.schema, "bucket")
-    _run(running.writeStream.outputMode("update").foreachBatch(merge), checkpoint, spark)
-    return spark.read.parquet(table).select(*keys, "avg_price")
+    _run(read_stream(spark, source_dir, "hotel_price_daily"), root, handle)
+    parts = read_batches(spark, root, "prices", "domain_id long, domain_hotel_id long, total double, prices long")
+    return parts.groupBy(*keys).agg(F.try_divide(F.sum("total"), F.sum("prices")).alias("avg_price"))
