@@ -15,15 +15,27 @@ HOTEL_FIELDS = [
 ]
 
 
-def listing_hotel_bridge(matches: DataFrame, listings: DataFrame, hotels: DataFrame) -> DataFrame:
+def listing_hotel_bridge(linked: DataFrame) -> DataFrame:
     """Key table: accepted match of a cleaned listing to an existing canonical hotel."""
+    return linked.select("table_id", "id", "hotel_id", *LISTING_KEY)
+
+
+OFFER_FIELDS = ["avg_price", "url", "longitude_mapping", "latitude_mapping"]
+
+
+def linked_listings(matches: DataFrame, listings: DataFrame, hotels: DataFrame) -> DataFrame:
+    """The bridge with each listing's offer, so that later steps need the listings no more."""
     linked = matches.select("table_id", "id", *LISTING_KEY).join(
-        listings.select("hotel_id", *LISTING_KEY), LISTING_KEY, "inner")
-    known = linked.join(hotels.select("id"), "id", "left_semi")
-    return known.select("table_id", "id", "hotel_id", *LISTING_KEY)
+        listings.select("hotel_id", *LISTING_KEY, *OFFER_FIELDS), LISTING_KEY, "inner")
+    return linked.join(hotels.select("id"), "id", "left_semi")
+
+
+def linked_offers(bridge: DataFrame, listings: DataFrame) -> DataFrame:
+    """The offers of the listings in ``bridge``, by canonical hotel."""
+    return bridge.select("id", *LISTING_KEY).join(listings.select(*LISTING_KEY, *OFFER_FIELDS), LISTING_KEY, "inner")
 
 
-def consolidate_offers(bridge: DataFrame, listings: DataFrame, hotels: DataFrame) -> DataFrame:
+def consolidate_offers(offers: DataFrame, hotels: DataFrame) -> DataFrame:
     """One row per canonical hotel: its fields, mean offer price and offer list.
 
     Offers are aggregated per hotel before the join with the hotel table, so
@@ -32,9 +44,6 @@ def consolidate_offers(bridge: DataFrame, listings: DataFrame, hotels: DataFrame
     linked listings, which is bounded by the number of providers times the
     listings a provider keeps for one hotel.
     """
-    offers = bridge.select("id", *LISTING_KEY).join(
-        listings.select(*LISTING_KEY, "avg_price", "url", "longitude_mapping", "latitude_mapping"),
-        LISTING_KEY, "inner")
     sort_form = F.struct(
         F.col("domain_id").alias("provider"), F.col("url").alias("url"), F.col("avg_price").alias("price"))
     per_hotel = offers.groupBy("id").agg(

@@ -234,6 +234,12 @@ def _output_rows(build: HotelBuild, hotels: DataFrame) -> DataFrame:
     return serving.hotel_output_rows(hotels, build.top_images, build.consolidate_services)
 
 
+def _page_rows(build: HotelBuild, hotels: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Output rows of the hotels on one result page; images and services of others are never joined."""
+    page = build.only(ranked)
+    return _output_rows(page, hotels.join(F.broadcast(ranked.select("id").distinct()), "id", "left_semi"))
+
+
 def hotel_output_rows(spark, source_dir, cfg=DEFAULT):
     build = _build(spark, source_dir, cfg)
     return _output_rows(build, build.rank_hotels)
@@ -244,8 +250,8 @@ def search_response_json(spark, source_dir, key=None, page=2, cfg=DEFAULT, out_d
     build = _build(spark, source_dir, cfg)
     hotels = ranked_table(build)
     key = busiest_province(hotels) if key is None else key
-    ranked = serving.search_ranked(hotels, key or "", page, cfg)
-    records = serving.search_response_json(ranked, _output_rows(build, hotels), cfg)
+    ranked = serving.search_ranked(hotels, key or "", page, cfg).checkpoint()
+    records = serving.search_response_json(ranked, _page_rows(build, hotels, ranked), cfg).checkpoint()
     write_json_lines(records, out_dir or new_run_folder(spark, "search-json"))
     return records
 
@@ -254,8 +260,8 @@ def lowest_price_response_json(spark, source_dir, key=None, page=2, cfg=DEFAULT,
     build = _build(spark, source_dir, cfg)
     hotels = ranked_table(build)
     key = busiest_province(hotels) if key is None else key
-    ranked = serving.lowest_price_ranked(hotels, key or "", page, cfg)
-    records = serving.lowest_price_response_json(ranked, _output_rows(build, hotels), cfg)
+    ranked = serving.lowest_price_ranked(hotels, key or "", page, cfg).checkpoint()
+    records = serving.lowest_price_response_json(ranked, _page_rows(build, hotels, ranked), cfg).checkpoint()
     write_json_lines(records, out_dir or new_run_folder(spark, "lowest-price-json"))
     return records
 
@@ -345,9 +351,12 @@ def source_validation_report(spark, source_dir, cfg=DEFAULT):
     return quality.source_validation_report(read_sources(spark, source_dir), cfg)
 
 
-def rejected_listings(spark, source_dir, cfg=DEFAULT):
+def rejected_listings(spark, source_dir, cfg=DEFAULT, out_dir=None):
+    """Write the rejected listings to a quarantine table and return it."""
     b = _build(spark, source_dir, cfg)
-    return quality.rejected_listings(b.source("hotel_mapping"), b.source("hotel_price_daily"))
+    quarantine = out_dir or new_run_folder(spark, "rejected-listings")
+    quality.rejected_listings(b.source("hotel_mapping"), b.source("hotel_price_daily")).write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def rejected_hotels(spark, source_dir, cfg=DEFAULT):

@@ -16,6 +16,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayrank.config import DEFAULT, RankConfig
 from stayrank.operators import clean, clustering, mapping, scoring
@@ -94,13 +95,24 @@ class HotelBuild:
     # Stage two: linked and consolidated tables.
     @cached_property
     def listing_hotel_bridge(self) -> DataFrame:
-        return self._table("listing_hotel_bridge", lambda: self._materialized(mapping.listing_hotel_bridge(
-            self.accept_matches, self.clean_listings, self.resolve_hotel_location), "id"))
+        return self._table("listing_hotel_bridge", lambda: mapping.listing_hotel_bridge(self.linked_listings))
+
+    @cached_property
+    def linked_listings(self) -> DataFrame:
+        """The bridge with its offers: the price crawl is read for this table only."""
+        return self._materialized(mapping.linked_listings(
+            self.accept_matches, self.clean_listings, self.resolve_hotel_location), "id")
 
     @cached_property
     def consolidate_offers(self) -> DataFrame:
-        return mapping.consolidate_offers(
-            self.listing_hotel_bridge, self.clean_listings, self.resolve_hotel_location)
+        offers = (mapping.linked_offers(self.listing_hotel_bridge, self.clean_listings)
+                  if "listing_hotel_bridge" in self._given else self.linked_listings)
+        return mapping.consolidate_offers(offers, self.resolve_hotel_location)
+
+    def only(self, hotels: DataFrame) -> HotelBuild:
+        """The same build with the bridge cut to ``hotels`` (id), a page of them at most."""
+        bridge = self.listing_hotel_bridge.join(F.broadcast(hotels.select("id").distinct()), "id", "left_semi")
+        return HotelBuild(self.spark, self.source_dir, self.cfg, {**self._given, "listing_hotel_bridge": bridge})
 
     @cached_property
     def repair_coordinates(self) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayrank.config import DEFAULT, RankConfig
 from stayrank.operators import serving
@@ -43,8 +44,11 @@ class ServingTables:
             df.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
-    def output_rows(self) -> DataFrame:
-        return serving.hotel_output_rows(self.hotels, self.images, self.services)
+    def output_rows(self, ranked: DataFrame) -> DataFrame:
+        """Output rows of the hotels on one result page."""
+        ids = F.broadcast(ranked.select("id").distinct())
+        return serving.hotel_output_rows(
+            *[table.join(ids, "id", "left_semi") for table in (self.hotels, self.images, self.services)])
 
     def search(self, key: str, page: int = 1) -> DataFrame:
         return serving.search_hotels(self.hotels, key, page, self.cfg)
@@ -57,14 +61,14 @@ class ServingTables:
 
     def search_json(self, key: str, page: int = 1, out_dir: str | None = None) -> DataFrame:
         ranked = serving.search_ranked(self.hotels, key, page, self.cfg)
-        records = serving.search_response_json(ranked, self.output_rows(), self.cfg)
+        records = serving.search_response_json(ranked, self.output_rows(ranked), self.cfg)
         if out_dir:
             write_json_lines(records, out_dir)
         return records
 
     def lowest_price_json(self, key: str, page: int = 1, out_dir: str | None = None) -> DataFrame:
         ranked = serving.lowest_price_ranked(self.hotels, key, page, self.cfg)
-        records = serving.lowest_price_response_json(ranked, self.output_rows(), self.cfg)
+        records = serving.lowest_price_response_json(ranked, self.output_rows(ranked), self.cfg)
         if out_dir:
             write_json_lines(records, out_dir)
         return records

@@ -126,7 +126,7 @@ def test_mean_of_listing_means(spark):
                 if c not in ("star_number", "overall_score")],
         F.lit(None).cast("int").alias("star_number"), F.lit(None).cast("double").alias("overall_score"),
         F.lit(106.0).alias("longitude"), F.lit(21.0).alias("latitude"))
-    row = mapping.consolidate_offers(bridge, listings, hotels).collect()[0]
+    row = mapping.consolidate_offers(mapping.linked_offers(bridge, listings), hotels).collect()[0]
     assert row.avg_price == 225.0
     assert (row.longitude_mapping, row.latitude_mapping) == (107.0, 21.0)
     assert [(o.provider, o.url) for o in row.suggest] == [(1, "u1"), (2, "u2")]

@@ -80,3 +80,11 @@ def test_batch_search_limits_each_key_before_the_shuffle(spark, tiny):
     plan = plan_of(serving.search_batch(hotels, jobs._keys(spark, tiny), 2))
     assert "row_number(), 10, Partial" in plan
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_offers_do_not_read_the_price_crawl_again(spark, tiny):
+    from stayrank.plans.pipeline import HotelBuild
+
+    build = HotelBuild(spark, tiny)
+    build.linked_listings.count()
+    assert not [f for f in build.consolidate_offers.inputFiles() if "hotel_price_daily" in f or "hotel_mapping" in f]
