@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import re
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces remembered per process, about 200 bytes each; then the memory starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 1_200_000
 
 _SIMPLE = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*|]*)")
 _RUNS = re.compile(rb"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
@@ -24,6 +25,18 @@ _RUNS = re.compile(rb"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
 _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2(?:\x80[\x80-\x8a\xa8\xa9\xaf]|\x81\x9f)|\xe3\x80\x80")
 
 
+class _Known(dict):
+    """Ids by piece; a new piece is encoded when it is first asked for."""
+
+    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: bytes) -> bytes:
+        self[piece] = ids = self.encode(piece)
+        return ids
+
+
 class TextEncoder:
     """Encodes UTF-8 texts to little-endian 32-bit ids, without special tokens.
 
@@ -34,7 +47,7 @@ class TextEncoder:
     def __init__(self, path: str, words: bool) -> None:
         self.whole = Tokenizer.from_file(path)
         self.whole.encode_special_tokens = True
-        self.model, self.words, self.known = self.whole.model, words, {}
+        self.model, self.words, self.known = self.whole.model, words, _Known(self._keyed)
         split = self.whole.pre_tokenizer.pre_tokenize_str
         self.letters = {c: split(chr(c))[0][0] for c in range(0xC0, 0x100) if c not in (0xD7, 0xF7)}
         self.space, self.line = split("a b")[-1][0][:-1], self._whole("\n")
@@ -79,18 +92,15 @@ class TextEncoder:
             first = self._piece(head, "") if head else b""
         return first + self._looked_up(pieces)
 
+    def _keyed(self, piece: bytes) -> bytes:
+        if self.words:
+            return self._piece(piece, "")
+        return self._piece(piece[1:], "\n") if piece[:1] == b"\n" else self._piece(piece, " ")
+
     def _looked_up(self, pieces: list[bytes]) -> bytes:
-        known = self.known
-        try:
-            return b"".join([known[p] for p in pieces])
-        except KeyError:
-            if len(known) > REMEMBERED:
-                known.clear()
-            for p in pieces:
-                if p not in known:
-                    known[p] = (self._piece(p, "") if self.words else
-                                self._piece(p[1:], "\n") if p[:1] == b"\n" else self._piece(p, " "))
-            return b"".join([known[p] for p in pieces])
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, pieces))
 
 
 @lru_cache(maxsize=2)
