@@ -139,17 +139,15 @@ def session_conversion(logs: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_users_per_hotel(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct signed-in users per hotel (HyperLogLog++) and exact row count.
-
-    The sketch has a fixed size per hotel (about 12 KB of registers at
-    rsd 0.01) and merges across tasks, so the hot hotel needs no more memory
-    than any other; a task holding more hotels than fit in memory falls back
-    to sort-based aggregation.  At rsd 0.01 the 5% bound is five standard
-    errors.
+def approx_unique_users_per_hotel(logs: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct signed-in users per hotel (HyperLogLog sketch) and exact row count.
+
+    A sketch starts with a few bytes and grows with a hotel's users to 2 to
+    the power of ``precision`` registers at most; sketches merge across tasks.
+    At 14 the standard error is below 1%.
     """
     return logs.groupBy(F.col("hotel_id").alias("id")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)).alias("users"),
         F.count(F.lit(1)).alias("rows"),
     )
 

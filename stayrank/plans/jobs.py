@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrank.config import DEFAULT, RankConfig
-from stayrank.operators import analytics, extras, ml, quality, serving
+from stayrank.operators import analytics, extras, ml, quality, recommend, serving
 from stayrank.operators.clean import distinct_events
 from stayrank.plans import stages
 from stayrank.plans.pipeline import HotelBuild
 from stayrank.session import ensure_checkpointing, new_run_folder
 from stayrank.sources.readers import check_sources, read_source, read_sources
+from stayrank.sources.schemas import SEARCH_REQUEST
 from stayrank.sources.sinks import write_json_lines
 
 
@@ -405,3 +406,30 @@ def hotel_booking_propensity(spark, source_dir, cfg=DEFAULT):
     model = ml.fit_click_model(build.clean_logs, cfg)
     hotels = ranked_table(build)
     return ml.hotel_booking_propensity(hotels, build.map_logs, model, cfg)
+
+
+# ---------------------------------------------------- recommendation and keys
+
+def similar_hotels(spark, source_dir, cfg=DEFAULT, out_dir=None):
+    """Write the table of hotels chosen in the same sessions, grouped by hotel, and return it."""
+    folder = out_dir or new_run_folder(spark, "similar-hotels")
+    similar = recommend.similar_hotels(_build(spark, source_dir, cfg).map_logs)
+    similar.repartition("id").sortWithinPartitions("id", "position").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def recommend_hotels(spark, source_dir, cfg=DEFAULT, out_dir=None):
+    """Write up to ten recommended hotels per signed-in user, grouped by user, and return them."""
+    folder = out_dir or new_run_folder(spark, "recommended-hotels")
+    logs = _build(spark, source_dir, cfg).map_logs
+    found = recommend.recommend_hotels(logs, similar_hotels(spark, source_dir, cfg))
+    found.repartition("user_id").sortWithinPartitions("user_id", "position").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def search_keys_from_log(spark, source_dir, cfg=DEFAULT, out_dir=None):
+    """Write the keys users typed as a table the batch search takes as its keys, and return them with counts."""
+    folder = out_dir or new_run_folder(spark, "search-keys")
+    requests = spark.read.schema(SEARCH_REQUEST).parquet(f"{source_dir}/search_request.parquet")
+    recommend.search_keys_from_log(requests).withColumnRenamed("search_key", "key").write.parquet(folder)
+    return spark.read.parquet(folder).withColumnRenamed("key", "search_key")

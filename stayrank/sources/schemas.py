@@ -92,3 +92,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 SOURCE_NAMES = list(SOURCE_SCHEMAS)
+
+#: The request log of the search service, which the build does not read.
+SEARCH_REQUEST = _schema(
+    ("id", L), ("session_id", L), ("endpoint", S), ("search_key", S), ("page", I), ("created_at", TS))

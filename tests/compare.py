@@ -45,7 +45,7 @@ def spark_rows(df) -> Counter:
 
 def duck_rows(sql: str, source_dir: str) -> tuple[list[str], Counter]:
     con = duckdb.connect()
-    for name in SOURCE_NAMES:
+    for name in [*SOURCE_NAMES, "search_request"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
