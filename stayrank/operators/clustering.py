@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -14,6 +15,8 @@ from pyspark.sql import types as T
 from stayrank.config import DEFAULT, RankConfig
 from stayrank.session import ensure_checkpointing
 
+logger = logging.getLogger(__name__)
+
 ASSIGNMENT_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("hotel_cluster", T.IntegerType()),
@@ -21,11 +24,9 @@ ASSIGNMENT_SCHEMA = T.StructType([
 ])
 
 
-def point_partitions(rows: int, cfg: RankConfig, spark) -> int:
-    """Partitions for ``rows`` points: enough for ``points_per_partition`` each,
-    at most ``spark.sql.shuffle.partitions``."""
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(most, -(-rows // cfg.points_per_partition)))
+def point_partitions(rows: int, cfg: RankConfig = DEFAULT) -> int:
+    """Partitions for ``rows`` points; the data alone sets them, so labels don't depend on the cluster."""
+    return max(1, -(-rows // cfg.points_per_partition))
 
 
 def stable_points(hotels: DataFrame, partitions: int | None = None, cfg: RankConfig = DEFAULT) -> DataFrame:
@@ -41,7 +42,7 @@ def stable_points(hotels: DataFrame, partitions: int | None = None, cfg: RankCon
     spark = hotels.sparkSession
     ensure_checkpointing(spark)
     points = hotels.select("id", "latitude", "longitude", "review_count")
-    n = partitions or point_partitions(points.count(), cfg, spark)
+    n = partitions or point_partitions(points.count(), cfg)
     return points.repartition(n, "id").sortWithinPartitions("id").checkpoint(eager=True)
 
 
@@ -82,6 +83,8 @@ def cluster_hotels_by_location(
         runs = list(pool.map(fit, range(restarts)))
     features.unpersist()
     best_model = min(runs, key=lambda r: (r[0], r[1]))[2]
+    if best_model.summary.numIter >= cfg.kmeans_max_iter:
+        logger.warning("location clusters had not settled after %d iterations", cfg.kmeans_max_iter)
     return best_model.transform(features).select(
         "id", F.col("hotel_cluster").cast("int").alias("hotel_cluster"), "review_count")
 

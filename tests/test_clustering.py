@@ -75,3 +75,22 @@ def test_fewer_points_than_clusters(spark):
     got = {r.id: r.hotel_cluster for r in cluster_hotels_by_location(hotels).collect()}
     assert len(set(got.values())) == 3
     assert all(got[i] == got[i % 3] for i in range(9))
+
+
+def test_labels_do_not_depend_on_the_shuffle_width(spark, tiny):
+    from dataclasses import replace
+
+    from stayrank.config import DEFAULT
+    from stayrank.operators.clustering import cluster_hotels_by_location
+    from stayrank.plans.pipeline import HotelBuild
+
+    hotels = HotelBuild(spark, tiny).consolidated_hotels
+    few = replace(DEFAULT, points_per_partition=5, clusters=4)
+    before, labels = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for width in ("2", "9"):
+            spark.conf.set("spark.sql.shuffle.partitions", width)
+            labels.append(sorted(map(tuple, cluster_hotels_by_location(hotels, few).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert labels[0] == labels[1]
