@@ -86,7 +86,7 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of all documents; a fifth of the labelled ones, chosen by checksum, is held out from learning."""
     docs, labels = _table(spark, source_dir, "documents").select("doc_id", "text"), _table(spark, source_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = fit_toxicity(docs.join(labels.select("doc_id", "toxic"), "doc_id").filter(~held_out))
+    model = fit_toxicity(docs, labels.filter(~held_out))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

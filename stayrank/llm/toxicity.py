@@ -83,10 +83,17 @@ class ToxicityModel:
         rows = np.column_stack((np.ones(len(found)), (found - self.centre) / self.scale))
         ridge = np.ones(rows.shape[1])
         ridge[0] = 1e-6
+
+        def loss(weights: np.ndarray) -> float:
+            return np.logaddexp(0, rows @ weights).sum() - labels @ rows @ weights + ridge @ weights ** 2 / 2
+
         for _ in range(25):
             chance = 1 / (1 + np.exp(-np.clip(rows @ self.weights, -30, 30)))
             curve = (rows * (chance * (1 - chance))[:, None]).T @ rows + np.diag(ridge)
-            self.weights = self.weights + np.linalg.solve(curve, rows.T @ (labels - chance) - ridge * self.weights)
+            step = np.linalg.solve(curve, rows.T @ (labels - chance) - ridge * self.weights)
+            while loss(self.weights + step) > loss(self.weights) and np.abs(step).max() > 1e-9:
+                step = step / 2  # a full step may overshoot
+            self.weights = self.weights + step
         margin = rows @ self.weights
         order = np.argsort(-margin, kind="stable")
         caught = np.cumsum(labels[order])
@@ -110,21 +117,26 @@ def train(texts: list[bytes], labels: list[int], rarity: float = 1.0) -> Toxicit
     return model
 
 
-def fit_toxicity(labelled: DataFrame, max_examples: int = 2500, max_bytes: int = 20_000) -> ToxicityModel:
-    """A model from ``labelled`` (doc_id, text, toxic 0/1), fitted on the session's own machine.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 2500, max_bytes: int = 20_000) -> ToxicityModel:
+    """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0/1), fitted on the session's own machine.
 
-    Takes at most ``max_examples`` rows of each label, in the order of a hash,
-    none longer than ``max_bytes``; rows with a null text or label are left
-    out.  Without examples every text scores one half.
+    Draws at most ``max_examples`` labels of each kind by a hash and fetches
+    their texts; those that are null, empty or longer than ``max_bytes`` are
+    left out, as are null labels.  Without examples every text scores one half.
     """
+    known = labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
+    total = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    drawn = None
+    for label in (0, 1):
+        part = known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(max_examples)
+        drawn = part if drawn is None else drawn.unionByName(part)
     size = F.octet_length("text")
-    usable = labelled.filter(F.col("toxic").isin(0, 1) & (size > 0) & (size <= max_bytes)).select(
-        F.xxhash64("doc_id", F.lit(1)).alias("at"), F.col("text").cast("binary").alias("text"), F.col("toxic").cast("int"))
-    rows = [r for label in (0, 1) for r in usable.filter(F.col("toxic") == label).orderBy("at").limit(max_examples).collect()]
-    rows.sort(key=lambda r: r.at)
-    total = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    taken = {label: sum(r.toxic == label for r in rows) for label in (0, 1)}
-    rarity = total[0] / taken[0] / (total[1] / taken[1]) if all(taken.values()) else 1.0
+    # Twice max_examples rows at most, so the texts themselves are not shuffled.
+    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").filter((size > 0) & (size <= max_bytes)).select(
+        F.xxhash64("doc_id", F.lit(2)).alias("place"), F.col("text").cast("binary").alias("text"), "toxic").collect()
+    rows.sort(key=lambda r: r.place)  # mixes the labels
+    taken = [sum(r.toxic == label for r in rows) for label in (0, 1)]
+    rarity = total[0] / taken[0] / (total[1] / taken[1]) if all(taken) else 1.0
     return train([bytes(r.text) for r in rows], [r.toxic for r in rows], rarity)
 
 

@@ -27,7 +27,8 @@ def test_held_out_accuracy_and_odd_rows(spark):
     rng = random.Random(4)
     examples, unseen = invented(rng, 800, 0), invented(rng, 400, 10_000)
     odd = [(-1, None, None, None), (-2, "", None, None), (-3, "the er " * 30_000, None, None), (-4, "x", None, None)]
-    model = fit_toxicity(spark.createDataFrame(examples + odd, SCHEMA))
+    known = spark.createDataFrame(examples + odd, SCHEMA)
+    model = fit_toxicity(known, known, max_examples=300)
     got = [(r.doc_id, r.score) for r in score_toxicity(spark.createDataFrame(unseen + odd + unseen[:1], SCHEMA), model).collect()]
     assert len(got) == len(unseen) + len(odd) + 1
     scores = dict(got)
@@ -37,7 +38,8 @@ def test_held_out_accuracy_and_odd_rows(spark):
 
 
 def test_without_examples_every_text_scores_one_half(spark):
-    model = fit_toxicity(spark.createDataFrame([], SCHEMA))
+    nothing = spark.createDataFrame([], SCHEMA)
+    model = fit_toxicity(nothing, nothing)
     frame = spark.createDataFrame([(1, "a", None, None), (2, None, None, None)], SCHEMA)
     assert [r.score for r in score_toxicity(frame, model).collect()] == [0.5, 0.5]
     assert score_toxicity(frame.limit(0), model).count() == 0
