@@ -25,11 +25,12 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 #: Words remembered per process, about 200 bytes each; then the memory starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 _BASE = 0x9E3779B97F4A7C15
 _START, _UNREACHED, _UNKNOWN = -1, -2, -3
 _NEVER = 1 << 40
 _WORDS_AT_ONCE = 20_000
+_TEXTS_AT_ONCE = 200
 _TABLE_BITS = 20
 _TOP = np.uint64(64 - _TABLE_BITS)
 
@@ -132,7 +133,7 @@ class PieceModel:
     def split_words(self, words: list[str]) -> list[bytes]:
         """The ids of words of one length, as 32-bit little-endian integers."""
         length, count = len(words[0]), len(words)
-        chars = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(count, length)
+        chars = np.frombuffer("".join(words).replace(" ", SPACE).encode("utf-32-le"), "<u4").reshape(count, length)
         sums = np.zeros((count, length + 1), np.uint64)
         for i in range(length):
             sums[:, i + 1] = sums[:, i] * np.uint64(_BASE) + chars[:, i] + np.uint64(1)
@@ -201,13 +202,13 @@ class PieceModel:
         """Cut before every space that follows something else; no piece crosses there."""
         if not text:
             return []
-        words = [SPACE + w for w in text.replace(SPACE, " ").split(" ")]
-        if SPACE not in words and not text.endswith(" "):
+        words = [" " + w for w in text.replace(SPACE, " ").split(" ")]
+        if " " not in words:
             return words
         joined, spaces = [], ""
         for word in words:
-            if word == SPACE:
-                spaces += SPACE
+            if word == " ":
+                spaces += word
             else:
                 joined.append(spaces + word)
                 spaces = ""
@@ -232,8 +233,8 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
+            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                part = batch.slice(at, _TEXTS_AT_ONCE)
                 texts = part.column(1).to_pylist()
                 ids = [None if t is None else i for t, i in zip(texts, piece_model(model).encode(texts))]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
