@@ -17,7 +17,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces remembered per process, about 200 bytes each; then the memory starts anew.
-REMEMBERED = 1_200_000
+REMEMBERED = 600_000
 
 _SIMPLE = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*|]*)")
 _RUNS = re.compile(rb"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")

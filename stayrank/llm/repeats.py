@@ -27,7 +27,7 @@ from stayrank.llm.arrays import (binary_column, from_binary, text_buffers, whole
 from stayrank.llm.rows import other_columns
 
 #: Text per group; a task needs about fifteen times as much memory.
-GROUP_BYTES = 12 << 20
+GROUP_BYTES = 8 << 20
 
 
 class _Group:
