@@ -22,6 +22,8 @@ SYMBOLS = "#*$%&|<>"
 MAX_DOCUMENTS = 20
 #: A document that loses more than this share of its characters with such lines is rejected.
 MAX_REMOVED = 0.5
+#: A document with less than this share of text beside widely shared lines is a near copy of another.
+MIN_OWN = 0.1
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -74,23 +76,48 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(row_key, source, copy_key, position, line, chars): every line with a word, normalised and hashed."""
-    lines = F.split("text", "\n")
-    normal = F.transform(lines, lambda line: F.lower(_trimmed(line)))
-    # Copies of a text, and most near copies, share their longest line.
-    longest = F.array_max(F.transform("lines", lambda line: F.struct(F.length(line), F.xxhash64(line))))
-    rows = docs.select(_row_key(), "source", normal.alias("lines")).withColumn("copy_key", F.hash(longest))
-    return (rows.select("row_key", "source", "copy_key", F.posexplode("lines").alias("position", "line"))
+    """(row_key, source, text_key, position, line, chars): every line with a word, normalised and hashed."""
+    normal = F.transform(F.split("text", "\n"), lambda line: F.lower(_trimmed(line)))
+    rows = docs.select(_row_key(), "source", F.xxhash64("text").alias("text_key"), normal.alias("lines"))
+    return (rows.select("row_key", "source", "text_key", F.posexplode("lines").alias("position", "line"))
             .filter("line != ''")
-            .select("row_key", "source", "copy_key", "position", F.xxhash64("line").alias("line"),
+            .select("row_key", "source", "text_key", "position", F.xxhash64("line").alias("line"),
                     F.length(F.translate("line", SPACE, "")).alias("chars")))
 
 
+def _above(seen: DataFrame, max_documents: int) -> DataFrame:
+    """(host, frequent): lines that ``seen`` (source, line, key) holds with more than ``max_documents`` keys."""
+    counts = seen.distinct().groupBy(F.col("source").alias("host"), F.col("line").alias("frequent")).count()
+    return counts.filter(F.col("count") > max_documents).drop("count")
+
+
+def _on_host() -> Column:
+    return (F.col("line") == F.col("frequent")) & F.col("source").eqNullSafe(F.col("host"))
+
+
 def frequent_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """(source, line, documents): hashed lines in more than ``max_documents`` different documents of a host."""
-    seen = _lines(docs).select("source", "line", "copy_key").distinct()
-    return seen.groupBy("source", "line").agg(F.count(F.lit(1)).alias("documents")).filter(
-        F.col("documents") > max_documents)
+    """(row_key, position, chars): the places of lines in more than ``max_documents`` different documents of a host.
+
+    Lines of many different texts are only candidates, as near copies of one
+    text differ too.  A document is therefore known by its longest line that is
+    no candidate; one with almost no other text is a near copy and known by its
+    longest line.
+    """
+    lines = _lines(docs)
+    candidates = _above(lines.select("source", "line", "text_key"), max_documents)
+    own = F.col("frequent").isNull()
+    length = F.struct("chars", "line")
+    rows = lines.join(candidates, _on_host(), "left").groupBy("row_key", "source").agg(
+        F.max(F.when(own, length)).alias("own"), F.max(length).alias("longest"),
+        F.sum(F.when(own, F.col("chars")).otherwise(0)).alias("own_chars"), F.sum("chars").alias("all_chars"),
+        F.collect_set(F.when(~own, F.struct("position", "line", "chars"))).alias("shared")).filter("size(shared) > 0")
+    known_by = F.when(F.col("own_chars") >= MIN_OWN * F.col("all_chars"), F.col("own.line")).otherwise(F.col("longest.line"))
+    # Few rows are left here, and both the counts and the places need them.
+    ensure_checkpointing(docs.sparkSession)
+    shared = rows.select("row_key", "source", known_by.alias("copy_key"), "shared").checkpoint().select(
+        "row_key", "source", "copy_key", F.inline("shared"))
+    frequent = _above(shared.select("source", "line", "copy_key"), max_documents)
+    return shared.join(frequent, _on_host()).select("row_key", "position", "chars")
 
 
 def quality_verdicts(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_removed: float = MAX_REMOVED) -> DataFrame:
@@ -102,10 +129,7 @@ def quality_verdicts(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_re
     fails; a null source is a host of its own; repeated rows get equal
     verdicts; an empty table gives an empty result.
     """
-    lines = _lines(docs)
-    frequent = frequent_lines(docs, max_documents).select(F.col("source").alias("host"), F.col("line").alias("frequent"))
-    hits = lines.join(frequent, (F.col("line") == F.col("frequent")) & F.col("source").eqNullSafe(F.col("host")))
-    removed = hits.groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("position", "chars"))).alias("hit"))
+    removed = frequent_lines(docs, max_documents).groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("position", "chars"))).alias("hit"))
     removed = removed.select("row_key", F.col("hit.position").alias("removed_lines"), F.aggregate(
         "hit.chars", F.lit(0), lambda total, chars: total + chars).alias("removed_chars"))
     failed = (F.col("n_words") < MIN_WORDS) | (

@@ -60,6 +60,19 @@ def test_shared_lines_go_and_depleted_documents_are_rejected(spark):
     assert kept[0].__fields__ == ["doc_id", "text", "source", "row_key", "n_chars"]
 
 
+def test_a_notice_longer_than_any_other_line_is_found(spark):
+    rng = random.Random(7)
+    notice, menu = "We value your privacy and store " + "cookies " * 60, "Home | About"
+    rows = [(i, f"{notice}\n{menu}\n{_body(rng, 12)}", "a", "x", 0) for i in range(30)]
+    rows += [(100 + i, f"{notice}\n{menu}\n{_body(rng, 3)}", "a", "x", 0) for i in range(30)]
+    article = _body(rng, 12)
+    rows += [(200 + i, f"{article}\nread {i} times", "a", "x", 0) for i in range(40)]
+    kept = {r.doc_id: r.text for r in filter_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert sorted(kept) == [*range(30), *range(200, 240)]
+    assert all(kept[i] == rows[i][1].split("\n", 2)[2] for i in range(30))
+    assert all(kept[200 + i] == rows[60 + i][1] for i in range(40))  # near copies count once
+
+
 def test_empty_table(spark):
     assert quality_verdicts(spark.createDataFrame([], SCHEMA)).count() == 0
     assert filter_documents(spark.createDataFrame([], SCHEMA)).count() == 0
