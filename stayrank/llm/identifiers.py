@@ -30,10 +30,10 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
-#: Letters of other scripts that look like a Latin one.
+#: Letters that look like a basic Latin one: of other scripts, and those that match i or s where case is ignored.
 LOOK_ALIKES = dict(zip(
-    "аесорхуіјѕһԁԛԝԍАВЕКМНОРСТХУІЈЅαοενικρτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧ",
-    "aecopxyijshdqwgABEKMHOPCTXYIJSaoevikptuxABEZHIKMNOPTYX"))
+    "аесорхуіјѕһԁԛԝԍАВЕКМНОРСТХУІЈЅαοενικρτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧİıſ",
+    "aecopxyijshdqwgABEKMHOPCTXYIJSaoevikptuxABEZHIKMNOPTYXIis"))
 
 #: Last parts of host names that are taken as such after a bare "at ... dot".
 ENDINGS = "com org net edu gov info biz io co de fr es eu uk ch at it nl example test"
@@ -55,9 +55,14 @@ _AT = re.compile(r"(?i)\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+"
                  rf"(?=[a-z0-9-]+{_SAID_DOT}(?:[a-z0-9-]+{_SAID_DOT})*(?:{'|'.join(ENDINGS.split())})(?![\w-]))")
 _DOT = re.compile(r"(?i)\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=\w)\s+dot\s+(?=\w)")
 
-#: Texts worth normalising at all; a linear-time search over whole columns.
-_DISGUISE = (r"[^\x00-\x{24F}\x{2018}-\x{201F}\x{2026}]|\x{AD}|(?i:[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]|\sdot\s"
-             rf"|\b{_ANY_DIGIT}[\s,-]+{_ANY_DIGIT}[\s,-]+{_ANY_DIGIT}\b)")
+# Texts that a transducer could change, by a linear-time search over whole columns.  It knows fewer
+# kinds of white space and no look-around, so it opens for some texts more than needed, never for fewer.
+_GAP = r"[\t-\r\x1C-\x20]"
+_DISGUISE = "|".join((
+    r"[^\x00-\x7F\x{C0}-\x{24F}\x{2018}-\x{201F}]|[\x{130}\x{131}\x{17F}]",  # quotation marks stay as they are
+    rf"(?i:[\[({{<]{_GAP}*(?:at|@|dot|\.){_GAP}*[\])}}>]|{_GAP}dot{_GAP}",
+    rf"\bplus(?:{_GAP}|-)+{_ANY_DIGIT}\b|\.{_ANY_DIGIT}\b|\b{_ANY_DIGIT}\.",
+    rf"\b{_ANY_DIGIT}(?:{_GAP}|[,-])+{_ANY_DIGIT}(?:{_GAP}|[,-])+{_ANY_DIGIT}\b)"))
 _PLAIN = "@|[0-9][0-9 .()-]{5}"
 
 
@@ -120,7 +125,7 @@ def _digits(match: re.Match) -> str:
 
 #: The transducers, in order: what to look for and what to write for it.
 TRANSDUCERS: tuple[tuple[re.Pattern, Callable[[re.Match], str]], ...] = (
-    (re.compile(r"[^\x00-\x7f\xc0-ɏ]"), lambda m: _folded(m[0])),
+    (re.compile(r"[^\x00-\x7f\xc0-ɏ]|[İıſ]"), lambda m: _folded(m[0])),
     (_AT, lambda m: "@"),
     (_DOT, lambda m: "."),
     (_SPELLED, _digits),

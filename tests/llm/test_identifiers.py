@@ -7,8 +7,13 @@ from __future__ import annotations
 
 import random
 import re
+import sys
 
-from stayrank.llm.identifiers import disguised_spans, find_identifiers, mask_identifiers, plain_spans
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from stayrank.llm import identifiers
+from stayrank.llm.identifiers import disguised_spans, find_identifiers, mask_identifiers, normalised, plain_spans
 
 SCHEMA = "doc_id long, text string, row string, spans int, n_chars long"
 
@@ -69,6 +74,23 @@ def test_disguised_identifiers_map_back_to_the_source():
         assert disguised_spans(text, []) == []
 
 
+def test_every_text_that_normalising_changes_is_normalised():
+    chars = [chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000]
+    rng = random.Random(8)
+    parts = ["one", "Two", "fünf", "sıx", "ſeven", "SİX", "plus", "dot", "at", "[at]", "( . )", "a", "jane", "com", "192", ".", ",",
+             "-", " ", " ", " ", "\x0b", "\x1c", "\x85", "\u00a0", "\u2026", "\u2019", "é", "_"]
+    texts = chars + ["".join(rng.choice(parts) for _ in range(rng.randrange(1, 12))) for _ in range(50_000)]
+    opened = pc.match_substring_regex(pa.array(texts), identifiers._DISGUISE).to_pylist()
+    assert [t for t, o in zip(texts, opened) if not o and normalised(t)[0] != t] == []
+
+
+def test_disguises_in_otherwise_latin_texts_are_found():
+    cases = {"call +49\u00a0171\u00a02345679 now": "+49\u00a0171\u00a02345679", "card 4111\u00a01111\u00a01111\u00a01111": None,
+             "host 192.168.one.one up": "192.168.one.one"}
+    for (text, expected), spans in zip(cases.items(), identifiers._all_spans(pa.array(list(cases)))):
+        assert [text[s:e] for s, _, e, _ in spans] == [expected or text[5:]]
+
+
 def test_spans_and_masks_of_a_table(spark):
     texts = [None, "", "nothing", "x a@b.cc y 10.0.0.1", "jane at example dot com, and é a@b.cc", "a@b.cc" * 2, "word " * 30_000]
     rows = [(i, t, "r", 1, 0) for i, t in enumerate(texts)] + [(3, texts[3], "r", 1, 0)]
