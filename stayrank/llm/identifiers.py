@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayrank.llm.endings import REGISTERED
 from stayrank.llm.rows import other_columns, with_text
 
 KINDS = ("email", "ip", "card", "phone")
@@ -35,8 +36,10 @@ LOOK_ALIKES = dict(zip(
     "аесорхуіјѕһԁԛԝԍАВЕКМНОРСТХУІЈЅαοενικρτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧİıſ",
     "aecopxyijshdqwgABEKMHOPCTXYIJSaoevikptuxABEZHIKMNOPTYXIis"))
 
-#: Last parts of host names that are taken as such after a bare "at ... dot".
+#: Last parts of host names that are taken as such after any bare "at ... dot".
 ENDINGS = "com org net edu gov info biz io co de fr es eu uk ch at it nl example test"
+#: Many other registered endings are common words; after "at" and one of these, "dot" is a plain noun.
+ARTICLES = "a an the this that each every any another"
 
 #: Words for the digits 0 to 9 in English, German, French and Spanish.
 DIGIT_WORDS = (
@@ -50,9 +53,13 @@ _ANY_DIGIT = "(?:" + "|".join(sorted(_DIGIT_OF, key=len, reverse=True)) + ")"
 
 _SPELLED = re.compile(rf"(?i)(?<!\w)(?:plus[\s-]+)?{_ANY_DIGIT}(?:[\s,-]{{1,3}}{_ANY_DIGIT})*(?!\w)")
 _SAID_DOT = r"(?:\s+dot\s+|\s*[\[({<]\s*dot\s*[\])}>]\s*)"
-# A bare "at" needs a spoken "dot" and a usual ending after it, or plain sentences would match.
+# "Dot dot" is a pause, although "dot" is registered.
+_REGISTERED = "|".join(ending for ending in REGISTERED.split() if ending != "dot")
+_HOST = rf"(?:[a-z0-9-]+{_SAID_DOT})+"
+# A bare "at" needs a spoken "dot" and a registered ending after it, or plain sentences would match.
 _AT = re.compile(r"(?i)\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+"
-                 rf"(?=[a-z0-9-]+{_SAID_DOT}(?:[a-z0-9-]+{_SAID_DOT})*(?:{'|'.join(ENDINGS.split())})(?![\w-]))")
+                 rf"(?={_HOST}(?:{'|'.join(ENDINGS.split())})(?![\w-])"
+                 rf"|(?!(?:{'|'.join(ARTICLES.split())}){_SAID_DOT}){_HOST}(?:{_REGISTERED})(?![\w-]))")
 _DOT = re.compile(r"(?i)\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=\w)\s+dot\s+(?=\w)")
 
 # Texts that a transducer could change, by a linear-time search over whole columns.  It knows fewer

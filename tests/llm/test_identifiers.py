@@ -91,6 +91,14 @@ def test_disguises_in_otherwise_latin_texts_are_found():
         assert [text[s:e] for s, _, e, _ in spans] == [expected or text[5:]]
 
 
+def test_spoken_addresses_may_have_any_registered_ending():
+    for ending in "se pl ca au us jp ru be br dk no ie dev ai in museum com".split():
+        text = f"write to anna at firma dot {ending}, please"
+        assert [text[s:e] for s, _, e in disguised_spans(text, [])] == [f"anna at firma dot {ending}"]
+    for text in ("look at the dot in the middle", "they point at a dot no one sees", "she was at home dot dot dot", "at noon dot then"):
+        assert disguised_spans(text, []) == []
+
+
 def test_spans_and_masks_of_a_table(spark):
     texts = [None, "", "nothing", "x a@b.cc y 10.0.0.1", "jane at example dot com, and é a@b.cc", "a@b.cc" * 2, "word " * 30_000]
     rows = [(i, t, "r", 1, 0) for i, t in enumerate(texts)] + [(3, texts[3], "r", 1, 0)]
