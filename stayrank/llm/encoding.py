@@ -3,7 +3,8 @@
 Texts repeat their words, so each is cut where the tokenizer always cuts too,
 and the ids of a piece are looked up once and kept.  Frequent shapes of pieces
 (letters with trailing punctuation) go straight to the tokenizer's model;
-anything else is encoded by the whole tokenizer.
+anything else is encoded by the whole tokenizer, and so is every text that
+holds a token added to the vocabulary, such as an end marker.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ class _Known(dict):
 
 
 class TextEncoder:
-    """Encodes UTF-8 texts to little-endian 32-bit ids, without special tokens.
+    """Encodes UTF-8 texts to little-endian 32-bit ids, without adding special tokens.
 
     ``words``: the tokenizer drops white space, so that words stand alone;
     otherwise a word's ids depend on the space before it.
@@ -46,7 +47,9 @@ class TextEncoder:
 
     def __init__(self, path: str, words: bool) -> None:
         self.whole = Tokenizer.from_file(path)
-        self.whole.encode_special_tokens = True
+        # Tokens searched in the normalised text may be written in many ways: then any text can hold them.
+        self.added = [b"" if token.normalized and self.whole.normalizer else token.content.encode()
+                      for token in self.whole.get_added_tokens_decoder().values()]
         self.model, self.words, self.known = self.whole.model, words, _Known(self._keyed)
         split = self.whole.pre_tokenizer.pre_tokenize_str
         self.letters = {c: split(chr(c))[0][0] for c in range(0xC0, 0x100) if c not in (0xD7, 0xF7)}
@@ -76,6 +79,8 @@ class TextEncoder:
         """The ids of one text; null counts as empty."""
         if not text:
             return b""
+        if any(token in text for token in self.added):
+            return self._whole(text.decode())
         first = b""
         if self.words:
             pieces = text.split()

@@ -6,12 +6,14 @@ import os
 import random
 import tempfile
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
 from pyarrow import fs
+from tokenizers import Tokenizer
 
 from stayrank.llm.encoding import text_encoder
 from stayrank.llm.packing import BestFit, pack_documents
@@ -21,13 +23,18 @@ BYTES = f"{os.environ.get('TOKENIZER_DIR')}/byte_bpe_50k.json"
 WORDS = f"{os.environ.get('TOKENIZER_DIR')}/word_bpe_49k.json"
 SCHEMA = "doc_id long, text string, ids string, start string"
 
-TEXTS = [None, "", " ", "\n", "a  b", " a\n b \n", "Été déjà", "<|endoftext|> x", "don't I'll a's 's 's", "a_b 12 3.4\t5",
-         "\x1c a\x1cb", "ΣΑΣ İ ß ſ", "a.b,c\n\nNew paragraph\r\nwindows", "x́ é", "tab\tand wide space",
+TEXTS = [None, "", " ", "\n", "a  b", " a\n b \n", "Été déjà", "<|endoftext|> x", "a <|endoftext|> b", "x<|startoftext|>",
+         "don't I'll a's 's 's", "a_b 12 3.4\t5", "\x1c a\x1cb", "ΣΑΣ İ ß ſ", "a.b,c\n\nNew paragraph\r\nwindows", "x́ é", "tab\tand wide space",
          "日本語 テキスト", "\U0001f600 smile", "trailing  ", "word " * 30_000, "x" * 3000]
 
 
+@lru_cache
+def tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 def expected(path: str, text: str | None) -> list[int]:
-    return text_encoder(path, path == WORDS).whole.encode(text or "", add_special_tokens=False).ids
+    return tokenizer(path).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("path", [BYTES, WORDS])
