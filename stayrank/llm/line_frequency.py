@@ -20,6 +20,8 @@ SYMBOLS = "#*$%&|<>"
 
 #: A line in more different documents of its host than this is boilerplate.
 MAX_DOCUMENTS = 20
+#: On large hosts this share of all their rows is the limit, as short ordinary lines recur there by chance.
+MAX_SHARE = 0.003
 #: A document that loses more than this share of its characters with such lines is rejected.
 MAX_REMOVED = 0.5
 #: A document with less than this share of text beside widely shared lines is a near copy of another.
@@ -85,10 +87,12 @@ def _lines(docs: DataFrame) -> DataFrame:
                     F.length(F.translate("line", SPACE, "")).alias("chars")))
 
 
-def _above(seen: DataFrame, max_documents: int) -> DataFrame:
-    """(host, frequent): lines that ``seen`` (source, line, key) holds with more than ``max_documents`` keys."""
+def _above(seen: DataFrame, docs: DataFrame, max_documents: int) -> DataFrame:
+    """(host, frequent): lines that ``seen`` (source, line, key) holds with more keys than the host's limit."""
     counts = seen.distinct().groupBy(F.col("source").alias("host"), F.col("line").alias("frequent")).count()
-    return counts.filter(F.col("count") > max_documents).drop("count")
+    sizes = docs.groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.filter(F.col("count") > max_documents).join(sizes, F.col("host").eqNullSafe(F.col("source"))).filter(
+        F.col("count") > MAX_SHARE * F.col("rows")).select("host", "frequent")
 
 
 def _on_host() -> Column:
@@ -98,13 +102,14 @@ def _on_host() -> Column:
 def frequent_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """(row_key, position, chars): the places of lines in more than ``max_documents`` different documents of a host.
 
+    On large hosts the limit is ``MAX_SHARE`` of their rows instead.
     Lines of many different texts are only candidates, as near copies of one
     text differ too.  A document is therefore known by its longest line that is
     no candidate; one with almost no other text is a near copy and known by its
     longest line.
     """
     lines = _lines(docs)
-    candidates = _above(lines.select("source", "line", "text_key"), max_documents)
+    candidates = _above(lines.select("source", "line", "text_key"), docs, max_documents)
     own = F.col("frequent").isNull()
     length = F.struct("chars", "line")
     rows = lines.join(candidates, _on_host(), "left").groupBy("row_key", "source").agg(
@@ -116,7 +121,7 @@ def frequent_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataF
     ensure_checkpointing(docs.sparkSession)
     shared = rows.select("row_key", "source", known_by.alias("copy_key"), "shared").checkpoint().select(
         "row_key", "source", "copy_key", F.inline("shared"))
-    frequent = _above(shared.select("source", "line", "copy_key"), max_documents)
+    frequent = _above(shared.select("source", "line", "copy_key"), docs, max_documents)
     return shared.join(frequent, _on_host()).select("row_key", "position", "chars")
 
 

@@ -73,6 +73,15 @@ def test_a_notice_longer_than_any_other_line_is_found(spark):
     assert all(kept[200 + i] == rows[60 + i][1] for i in range(40))  # near copies count once
 
 
+def test_the_limit_follows_the_size_of_the_host(spark):
+    rng = random.Random(8)
+    rows = [(i, f"{'and.' if i < 28 else 'Home | About'}\n{_body(rng, 5)}", "a", "x", 0) for i in range(70)]
+    rows += [(i, None, "a", "x", 0) for i in range(70, 10_000)]
+    kept = {r.doc_id: r.text for r in filter_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(kept[i] == rows[i][1] for i in range(28))
+    assert all(kept[i] == rows[i][1].split("\n", 1)[1] for i in range(28, 70))
+
+
 def test_empty_table(spark):
     assert quality_verdicts(spark.createDataFrame([], SCHEMA)).count() == 0
     assert filter_documents(spark.createDataFrame([], SCHEMA)).count() == 0
