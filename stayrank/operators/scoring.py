@@ -32,9 +32,8 @@ def review_score(mapped_reviews: DataFrame, assignment: DataFrame, cfg: RankConf
     """Review quality (recency weighted) plus review quantity against the cluster.
 
     final_review_score = 5 * s1 / s2 + 5 * (1 - e^(-n / Q)), Q the cluster's
-    quantity baseline; null only when s2 is (no review older or newer than
-    the ranking date).  A null score counts as 0, so when every dated review
-    of a hotel lacks a score, s1 is 0.  The baseline table has one row per
+    quantity baseline; null when no review is older or newer than the ranking
+    date, or none of those has a score.  The baseline table has one row per
     cluster, so it is broadcast by construction (at most k rows).
     """
     sums = review_sums(mapped_reviews, cfg)
@@ -45,7 +44,7 @@ def review_score(mapped_reviews: DataFrame, assignment: DataFrame, cfg: RankConf
         .join(quantity, "hotel_cluster", "left")
     )
     w = cfg.review_weight
-    quality = F.lit(w) * F.try_divide(F.coalesce(F.col("s1"), F.lit(0.0)), F.col("s2"))
+    quality = F.lit(w) * F.try_divide(F.col("s1"), F.col("s2"))
     amount = F.lit(w) * (1.0 - F.exp(-F.try_divide(F.col("n").cast("double"), F.col("quantity"))))
     return scored.select("id", "hotel_cluster", (quality + amount).alias("final_review_score"))
 

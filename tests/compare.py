@@ -45,7 +45,9 @@ def spark_rows(df) -> Counter:
 
 def duck_rows(sql: str, source_dir: str) -> tuple[list[str], Counter]:
     con = duckdb.connect()
-    for name in [*SOURCE_NAMES, "search_request"]:
+    for name in [*SOURCE_NAMES, "search_request", "place"]:
+        if not Path(source_dir, f"{name}.parquet").exists():
+            continue  # a folder may hold only the tables a test needs
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
