@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stayrank.llm.embeddings import near_duplicate_vectors
 from stayrank.llm.identifiers import KINDS, find_identifiers
+from stayrank.llm.infilling import fill_in_middle
 from stayrank.llm.line_frequency import quality_verdicts
 from stayrank.llm.packing import pack_documents
 from stayrank.llm.pieces import decode_pieces, encode_pieces
@@ -16,6 +17,7 @@ from stayrank.llm.repeats import remove_repeats
 from stayrank.llm.simhash import simhash_groups
 from stayrank.llm.token_files import read_token_files, write_token_files
 from stayrank.llm.toxicity import fit_toxicity, score_toxicity
+from stayrank.llm.url_filter import Rule, hosts_named, judge_urls
 from stayrank.session import new_run_folder
 
 
@@ -99,3 +101,25 @@ def sentencepiece_documents(spark: SparkSession, source_dir: str) -> DataFrame:
                           F.crc32("ids").alias("ids_crc32"), F.xxhash64("text").alias("decoded"))
     source = docs.select("doc_id", F.xxhash64("text").alias("source")).distinct()
     return back.join(source, "doc_id").select("doc_id", "n_tokens", "ids_crc32", (F.col("decoded") == F.col("source")).alias("restored"))
+
+
+def infilling_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rearrange all documents for fill-in-the-middle training and rebuild each from what was made of it."""
+    return fill_in_middle(_table(spark, source_dir, "documents"), write_text=False)
+
+
+URL_RULES = [
+    Rule("org", "/", "allow"),
+    Rule("example.org", "/es/", "block"),
+    Rule("example.org", "/en/1", "block"),
+    Rule("com", "/fr/", "allow"),
+    Rule("com", "/de/", "block"),
+]
+#: A host named so offers gambling, pills, adult content or advertising.
+BLOCKED_WORDS = ["ads", "adult", "bet", "bets", "betting", "casino", "pills", "poker", "porn", "sex", "viagra", "xxx"]
+
+
+def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allow or block every page by its url: by a written rule, else by the list of hosts with a telling name."""
+    pages = _table(spark, source_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES, hosts_named(pages, BLOCKED_WORDS))
