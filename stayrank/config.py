@@ -22,6 +22,11 @@ class RankConfig:
     min_similarity: float = 0.85
     accepted_rank: int = 1
 
+    # Proposing matches: how far a hotel may lie from a listing, and how many
+    # hotels are kept per listing.
+    candidate_km: float = 1.0
+    candidates: int = 4
+
     # Service area box in degrees (all bounds strict), and the latitude
     # range outside which the provider's latitude replaces the hotel's.
     lon_min: float = 102.0

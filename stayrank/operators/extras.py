@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stayrank.config import DEFAULT, RankConfig
 from stayrank.functions.formatting import text_or_empty
+from stayrank.functions.geo import haversine_km
 from stayrank.functions.time import utc_date
 from stayrank.functions.text import normalize_hotel_name
 from stayrank.operators.clean import LISTING_KEY
@@ -47,17 +48,6 @@ def review_excerpts(reviews: DataFrame, bridge: DataFrame, cfg: RankConfig = DEF
     return gathered.select("id", ordered.alias("review_list"))
 
 
-EARTH_RADIUS_KM = 6371.0088
-
-
-def haversine_km(lat1, lon1, lat2, lon2):
-    """Great-circle distance in kilometres between two points given in degrees."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dphi, dlmb = p2 - p1, F.radians(lon2) - F.radians(lon1)
-    a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
-
-
 def location_distances(hotels: DataFrame) -> DataFrame:
     """Distance from each hotel to the centre of its district and of its province.
 

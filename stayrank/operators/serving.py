@@ -5,11 +5,9 @@ names of every hotel, weights each match by its level, adds the best hotels
 of the clusters with most matches, and returns a page prefix of the result.
 
 Single-key queries are a filter plus two bounded top-k steps.  The batch
-forms answer a whole table of keys in one job: a ``contains`` test between
-keys and names is turned into an exact equi-join by indexing every distinct
-location name under all of its substrings, so the cost grows with the
-number of distinct names, never with keys x hotels, and no pair of rows is
-formed that is not a real match.
+forms answer a whole table of keys in one job: keys are looked up among the
+distinct location names first, by an index of short character runs, so the
+cost grows with the number of distinct names, never with keys x hotels.
 """
 
 from __future__ import annotations
@@ -23,6 +21,7 @@ from stayrank.config import DEFAULT, RankConfig
 from stayrank.functions.formatting import format_amount, offer_map
 from stayrank.functions.text import fold_text
 from stayrank.operators.common import broadcast_if_small, keep_first, top_n_per_group
+from stayrank.operators.containment import names_containing
 
 SEARCH_COLUMNS = [
     "id", "hotel_cluster", "name", "province_name", "district_name", "street_name", "avg_price", "final_score",
@@ -30,7 +29,7 @@ SEARCH_COLUMNS = [
 LOCATION_LEVELS = ("province_name", "district_name", "street_name")
 
 
-def _weights(cfg: RankConfig) -> dict[str, float]:
+def location_weights(cfg: RankConfig) -> dict[str, float]:
     return {
         "province_name": cfg.province_weight,
         "district_name": cfg.district_weight,
@@ -58,7 +57,7 @@ def match_rows(hotels: DataFrame, key: str, cfg: RankConfig = DEFAULT, fold: boo
     The test is an exact substring test; with ``fold`` both sides are folded
     first (case, accents, outer and repeated white space ignored).
     """
-    weights = _weights(cfg)
+    weights = location_weights(cfg)
     k = fold_text(F.lit(key)) if fold else F.lit(key)
 
     def name(c: str) -> Column:
@@ -180,16 +179,8 @@ def location_keys(province: DataFrame, district: DataFrame, street: DataFrame) -
     return names.filter(F.col("name").isNotNull()).select(F.col("name").alias("key")).distinct()
 
 
-def _all_substrings(col: str) -> Column:
-    """Every substring of ``col`` (by character), the empty string included."""
-    subs = F.expr(
-        f"array_distinct(flatten(transform(sequence(1, length({col})), "
-        f"i -> transform(sequence(1, length({col}) - i + 1), l -> substring({col}, i, l)))))")
-    return F.when(F.length(col) == 0, F.array(F.lit(""))).otherwise(F.array_union(F.array(F.lit("")), subs))
-
-
 def _located(hotels: DataFrame, cfg: RankConfig, fold: bool) -> DataFrame:
-    weights = _weights(cfg)
+    weights = location_weights(cfg)
     levels = F.array(*[
         F.struct((fold_text(F.col(c)) if fold else F.col(c)).alias("loc"), F.lit(w).alias("weight"))
         for c, w in weights.items()])
@@ -200,9 +191,7 @@ def _located(hotels: DataFrame, cfg: RankConfig, fold: bool) -> DataFrame:
 def batch_match_rows(hotels: DataFrame, keys: DataFrame, cfg: RankConfig = DEFAULT) -> DataFrame:
     """``match_rows`` for every key of ``keys`` (column ``key``) at once, with ``key``."""
     located = _located(hotels, cfg, fold=False)
-    names = located.select("loc").distinct()
-    index = names.select("loc", F.explode(_all_substrings("loc")).alias("key"))
-    key_locs = index.join(keys.select("key").distinct(), "key", "inner")
+    key_locs = names_containing(located.select(F.col("loc").alias("name")), keys).withColumnRenamed("name", "loc")
     return located.join(broadcast_if_small(key_locs, cfg.broadcast_max_rows), "loc", "inner").drop("loc")
 
 

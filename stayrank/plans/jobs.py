@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrank.config import DEFAULT, RankConfig
-from stayrank.operators import analytics, extras, ml, quality, recommend, serving
+from stayrank.operators import analytics, candidates, extras, ml, quality, recommend, requests, serving
 from stayrank.operators.clean import distinct_events
 from stayrank.plans import stages
 from stayrank.plans.pipeline import HotelBuild
 from stayrank.session import ensure_checkpointing, new_run_folder
-from stayrank.sources.readers import check_sources, read_source, read_sources
+from stayrank.sources.readers import check_sources, read_source, read_sources, source_path
 from stayrank.sources.schemas import SEARCH_REQUEST
-from stayrank.sources.sinks import write_json_lines
+from stayrank.sources.sinks import IncompleteTable, read_table, write_json_lines
 
 
 def _build(spark: SparkSession, source_dir: str, cfg: RankConfig) -> HotelBuild:
@@ -105,6 +105,14 @@ def map_logs(spark, source_dir, cfg=DEFAULT):
     return _build(spark, source_dir, cfg).map_logs
 
 
+def match_candidates(spark, source_dir, cfg=DEFAULT, out_dir=None):
+    """Write the table of hotels that each cleaned listing may belong to, and return it."""
+    folder = out_dir or new_run_folder(spark, "match-candidates")
+    b = _build(spark, source_dir, cfg)
+    candidates.match_candidates(b.clean_listings, b.source("roothotel_info"), cfg).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 # ------------------------------------------------------- stages three, four
 
 def cluster_hotels_by_location(spark, source_dir, cfg=DEFAULT):
@@ -220,6 +228,33 @@ def lowest_price_batch(spark, source_dir, page=2, cfg=DEFAULT):
     return serving.lowest_price_batch(ranked_table(_build(spark, source_dir, cfg)), _keys(spark, source_dir), page, cfg)
 
 
+def served_hotels(spark, source_dir, cfg=DEFAULT, build_dir=None):
+    """The ranked hotel table that a full build stored under ``build_dir``; it is built only where there is none."""
+    if build_dir is None:
+        return ranked_table(_build(spark, source_dir, cfg))
+    try:
+        return read_table(spark, build_dir, "hotel_table")
+    except IncompleteTable:
+        return stages.full_build(spark, source_dir, build_dir, cfg=cfg)
+
+
+def _requests(spark, source_dir):
+    return spark.read.schema(SEARCH_REQUEST).parquet(source_path(source_dir, "search_request"))
+
+
+def answer_search_requests(spark, source_dir, cfg=DEFAULT, build_dir=None, out_dir=None):
+    """Answer the logged requests from the stored hotel table; write the answers by request id and return them."""
+    folder = out_dir or new_run_folder(spark, "search-answers")
+    answers = requests.answer_search_requests(served_hotels(spark, source_dir, cfg, build_dir), _requests(spark, source_dir), cfg)
+    answers.repartitionByRange("id").sortWithinPartitions("id").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def failed_search_keys(spark, source_dir, cfg=DEFAULT, build_dir=None):
+    keys = recommend.search_keys_from_log(_requests(spark, source_dir))
+    return requests.failed_search_keys(served_hotels(spark, source_dir, cfg, build_dir), keys, cfg)
+
+
 def trending_provinces_by_logs(spark, source_dir, page=2, cfg=DEFAULT):
     build = _build(spark, source_dir, cfg)
     events = distinct_events(build.source("hotel_logging"), ["hotel_id"]).select(
@@ -430,6 +465,5 @@ def recommend_hotels(spark, source_dir, cfg=DEFAULT, out_dir=None):
 def search_keys_from_log(spark, source_dir, cfg=DEFAULT, out_dir=None):
     """Write the keys users typed as a table the batch search takes as its keys, and return them with counts."""
     folder = out_dir or new_run_folder(spark, "search-keys")
-    requests = spark.read.schema(SEARCH_REQUEST).parquet(f"{source_dir}/search_request.parquet")
-    recommend.search_keys_from_log(requests).withColumnRenamed("search_key", "key").write.parquet(folder)
+    recommend.search_keys_from_log(_requests(spark, source_dir)).withColumnRenamed("search_key", "key").write.parquet(folder)
     return spark.read.parquet(folder).withColumnRenamed("key", "search_key")
