@@ -22,15 +22,31 @@ def listing_mean_price(prices: DataFrame) -> DataFrame:
     return prices.groupBy(*LISTING_KEY).agg(F.avg("final_amount_min").alias("avg_price"))
 
 
+def listing_price_totals(prices: DataFrame) -> DataFrame:
+    """Sum and number of the crawled prices per listing: what the mean needs, and what later crawls can be added to."""
+    return prices.groupBy(*LISTING_KEY).agg(
+        F.sum("final_amount_min").alias("total"), F.count("final_amount_min").alias("prices"))
+
+
+def added_price_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
+    """The totals of two sets of crawls together."""
+    return totals.unionByName(more).groupBy(*LISTING_KEY).agg(F.sum("total").alias("total"), F.sum("prices").alias("prices"))
+
+
+def mean_of_totals(totals: DataFrame) -> DataFrame:
+    """``listing_mean_price`` from the totals."""
+    return totals.select(*LISTING_KEY, F.try_divide("total", "prices").alias("avg_price"))
+
+
 def valid_listings(listings: DataFrame) -> DataFrame:
     """Listings with a non-empty url and an address (a null url fails too)."""
     return listings.filter((F.col("url") != "") & F.col("address").isNotNull())
 
 
-def clean_listings(listings: DataFrame, prices: DataFrame) -> DataFrame:
-    """Valid listings, one per natural key (smallest row id), with their mean price."""
+def clean_listings(listings: DataFrame, mean_prices: DataFrame) -> DataFrame:
+    """Valid listings, one per natural key (smallest row id), with their mean price; others have none and are left out."""
     unique = keep_first(valid_listings(listings), LISTING_KEY, [F.col("id").asc()])
-    priced = unique.join(listing_mean_price(prices), LISTING_KEY, "inner")
+    priced = unique.join(mean_prices, LISTING_KEY, "inner")
     return priced.select(
         F.col("id").alias("hotel_id"),
         "domain_id",

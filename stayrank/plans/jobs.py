@@ -9,6 +9,7 @@ checkpoint, as the serving side would read it from storage.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,12 @@ from pyspark.sql import functions as F
 from stayrank.config import DEFAULT, RankConfig
 from stayrank.operators import analytics, candidates, extras, ml, quality, recommend, requests, serving
 from stayrank.operators.clean import distinct_events
-from stayrank.plans import stages
+from stayrank.plans import refresh, stages
 from stayrank.plans.pipeline import HotelBuild
 from stayrank.session import ensure_checkpointing, new_run_folder
 from stayrank.sources.readers import check_sources, read_source, read_sources, source_path
 from stayrank.sources.schemas import SEARCH_REQUEST
-from stayrank.sources.sinks import IncompleteTable, read_table, write_json_lines
+from stayrank.sources.sinks import IncompleteTable, read_markers, read_table, write_json_lines
 
 
 def _build(spark: SparkSession, source_dir: str, cfg: RankConfig) -> HotelBuild:
@@ -182,6 +183,24 @@ def full_build(spark, source_dir, cfg=DEFAULT, out_dir=None, as_of=None, seed=No
     return stages.full_build(spark, source_dir, out_dir, as_of, seed, build_id, cfg)
 
 
+#: Sources that keep arriving, with the time of each row.
+ARRIVING = {"hotel_price_daily": "crawled_at", "hotel_review": "review_datetime", "hotel_logging": "created_at"}
+
+
+def refresh_build(spark, source_dir, cfg=DEFAULT, since="2020-09-01T00:00:00Z", out_dir=None):
+    """Bring the build under ``out_dir`` up to date with the prices, reviews and log rows from ``since`` on.
+
+    Where no build is stored yet, one is made of the rows before that time.
+    """
+    out_dir = out_dir or new_run_folder(spark, "refreshed-build")
+    start = F.lit(since).cast("timestamp")
+    sources = {name: (read_source(spark, source_dir, name), F.col(time)) for name, time in ARRIVING.items()}
+    if "hotel_table" not in read_markers(spark, out_dir):
+        stages.full_build(spark, source_dir, out_dir, cfg=cfg, sources={n: df.filter(time < start) for n, (df, time) in sources.items()})
+    arrived = {n: df.filter(time >= start) for n, (df, time) in sources.items()}
+    return refresh.refresh_build(spark, source_dir, out_dir, arrived, re.sub("[^0-9A-Za-z]", "", since), cfg)
+
+
 # ----------------------------------------------------------------- serving
 
 def search_hotels(spark, source_dir, key=None, page=2, cfg=DEFAULT):

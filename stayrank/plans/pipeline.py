@@ -62,12 +62,12 @@ class HotelBuild:
     # Stage one: cleaned sources.
     @cached_property
     def listing_mean_price(self) -> DataFrame:
-        return clean.listing_mean_price(self.source("hotel_price_daily"))
+        return self._table("listing_mean_price", lambda: clean.listing_mean_price(self.source("hotel_price_daily")))
 
     @cached_property
     def clean_listings(self) -> DataFrame:
         return self._table("clean_listings", lambda: clean.clean_listings(
-            self.source("hotel_mapping"), self.source("hotel_price_daily")))
+            self.source("hotel_mapping"), self.listing_mean_price))
 
     @cached_property
     def clean_services(self) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrank.config import DEFAULT, RankConfig
+from stayrank.operators.clean import listing_price_totals, mean_of_totals
 from stayrank.plans.pipeline import HotelBuild
 from stayrank.sources.readers import check_sources
 from stayrank.sources.sinks import (
@@ -66,7 +67,7 @@ CLUSTERING_TABLES = {
 RANKING_TABLES = {"hotel_table": "rank_hotels"}
 
 
-def _write_all(spark: SparkSession, out_dir: str, build_id: str,
+def write_all(spark: SparkSession, out_dir: str, build_id: str,
                tables: list[tuple[str, Callable[[], DataFrame]]]) -> list[tuple[str, int]]:
     """Write the tables that are not complete yet for this build; return all row counts.
 
@@ -99,11 +100,18 @@ def _stored(spark: SparkSession, out_dir: str, build_id: str, mapping: dict[str,
 
 
 def preprocess_stage(spark: SparkSession, source_dir: str, out_dir: str, build_id: str,
-                     cfg: RankConfig = DEFAULT) -> DataFrame:
-    """Stage one: check and read the sources, clean them, write six keyed tables."""
+                     cfg: RankConfig = DEFAULT, sources: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Stage one: check and read the sources, clean them, write six keyed tables.
+
+    ``sources`` replaces source tables by name.  The price totals per listing
+    are stored too, so that a refresh can add later crawls to them.
+    """
     check_sources(spark, source_dir, PREPROCESS_SOURCES)
-    build = HotelBuild(spark, source_dir, cfg)
-    counts = _write_all(spark, out_dir, build_id,
+    build = HotelBuild(spark, source_dir, cfg, sources)
+    write_all(spark, out_dir, build_id, [("price_totals", lambda: listing_price_totals(build.source("hotel_price_daily")))])
+    build = HotelBuild(spark, source_dir, cfg, {
+        **(sources or {}), "listing_mean_price": mean_of_totals(read_table(spark, out_dir, "price_totals", build_id))})
+    counts = write_all(spark, out_dir, build_id,
                         [(name, lambda a=attr: getattr(build, a)) for name, attr in PREPROCESS_TABLES.items()])
     written = dict(counts)
     report = None
@@ -112,7 +120,7 @@ def preprocess_stage(spark: SparkSession, source_dir: str, out_dir: str, build_i
             F.lit(src).alias("source_name"), "rows_read", F.lit(table).alias("written_table"),
             F.lit(written[table]).cast("long").alias("rows_kept"))
         report = part if report is None else report.unionByName(part)
-    _write_all(spark, out_dir, build_id, [("load_report", lambda: report)])
+    write_all(spark, out_dir, build_id, [("load_report", lambda: report)])
     return counts_frame(spark, counts)
 
 
@@ -121,30 +129,34 @@ def mapping_stage(spark: SparkSession, source_dir: str, out_dir: str, build_id:
     """Stage two: link listings to hotels from the stored stage-one tables; write six tables."""
     check_sources(spark, source_dir, ["hotel_image"])
     stage_one = _stored(spark, out_dir, build_id, PREPROCESS_TABLES)
-    counts = _write_all(spark, out_dir, build_id, [(
+    counts = write_all(spark, out_dir, build_id, [(
         "mapping_domain_hotel", lambda: HotelBuild(spark, source_dir, cfg, stage_one).listing_hotel_bridge)])
     # The rest of the stage reads the bridge as written.
     tables = {**stage_one, "listing_hotel_bridge": read_table(spark, out_dir, "mapping_domain_hotel", build_id)}
     build = HotelBuild(spark, source_dir, cfg, tables)
     rest = [(n, lambda a=a: getattr(build, a)) for n, a in MAPPING_TABLES.items() if n != "mapping_domain_hotel"]
-    counts += _write_all(spark, out_dir, build_id, rest)
+    counts += write_all(spark, out_dir, build_id, rest)
     return counts_frame(spark, counts)
 
 
-def clustering_stage(spark: SparkSession, out_dir: str, build_id: str, cfg: RankConfig = DEFAULT) -> DataFrame:
-    """Stage three: cluster the stored hotels, keep the assignment, write the two score tables."""
-    stored = _stored(spark, out_dir, build_id, {
+def clustering_stage(spark: SparkSession, out_dir: str, build_id: str, cfg: RankConfig = DEFAULT,
+                     stored: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Stage three: cluster the stored hotels, keep the assignment, write the two score tables.
+
+    ``stored`` gives the stage-two tables where they lie elsewhere than under ``out_dir``.
+    """
+    stored = stored or _stored(spark, out_dir, build_id, {
         "mapping_root": "consolidated_hotels", "mapping_review": "map_reviews",
         "mapping_service": "consolidate_services"})
     build = HotelBuild(spark, None, cfg, stored)
     run = spark.createDataFrame(
         [(cfg.seed, cfg.clusters, cfg.kmeans_restarts, build_id)],
         "seed long, clusters_requested int, restarts int, build_id string")
-    _write_all(spark, out_dir, build_id, [
+    write_all(spark, out_dir, build_id, [
         ("hotel_cluster", lambda: build.cluster_assignment), ("cluster_run", lambda: run)])
     scored = HotelBuild(spark, None, cfg, {
         **stored, "cluster_assignment": read_table(spark, out_dir, "hotel_cluster", build_id)})
-    counts = _write_all(spark, out_dir, build_id,
+    counts = write_all(spark, out_dir, build_id,
                         [(n, lambda a=a: getattr(scored, a)) for n, a in CLUSTERING_TABLES.items()])
     return counts_frame(spark, counts)
 
@@ -155,12 +167,13 @@ def ranking_stage(spark: SparkSession, out_dir: str, build_id: str, cfg: RankCon
         "mapping_root": "consolidated_hotels", "mapping_review_score": "review_score",
         "service_price_score": "service_price_score"})
     build = HotelBuild(spark, None, cfg, stored)
-    _write_all(spark, out_dir, build_id, [("hotel_table", lambda: build.rank_hotels)])
+    write_all(spark, out_dir, build_id, [("hotel_table", lambda: build.rank_hotels)])
     return read_table(spark, out_dir, "hotel_table", build_id)
 
 
 def full_build(spark: SparkSession, source_dir: str, out_dir: str, as_of: dt.date | None = None,
-               seed: int | None = None, build_id: str | None = None, cfg: RankConfig = DEFAULT) -> DataFrame:
+               seed: int | None = None, build_id: str | None = None, cfg: RankConfig = DEFAULT,
+               sources: dict[str, DataFrame] | None = None) -> DataFrame:
     """Run the four stages in order, from raw sources to the ranked hotel table.
 
     Passing the ``build_id`` of a stopped run resumes it: every table that
@@ -173,7 +186,7 @@ def full_build(spark: SparkSession, source_dir: str, out_dir: str, as_of: dt.dat
         changes["seed"] = seed
     cfg = dataclasses.replace(cfg, **changes)
     build_id = build_id or uuid.uuid4().hex
-    preprocess_stage(spark, source_dir, out_dir, build_id, cfg)
+    preprocess_stage(spark, source_dir, out_dir, build_id, cfg, sources)
     mapping_stage(spark, source_dir, out_dir, build_id, cfg)
     clustering_stage(spark, out_dir, build_id, cfg)
     return ranking_stage(spark, out_dir, build_id, cfg)

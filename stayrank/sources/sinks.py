@@ -3,8 +3,10 @@
 A write goes to a new folder and counts only once its marker, added after the
 data, names that folder.  A failed rebuild therefore leaves the earlier
 version readable and complete, readers see published versions only, and a
-rerun of the same build skips the tables it had completed.  Earlier versions
-stay until the owner of the folder removes them.
+rerun of the same build skips the tables it had completed.  A version may add
+to earlier folders instead of replacing them.  Several tables can be published
+at once, by markers in one file.  Earlier versions stay until the owner of the
+folder removes them.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ MARKER_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType()),
     T.StructField("folder", T.StringType()),
     T.StructField("published_at", T.LongType()),
+    T.StructField("earlier", T.ArrayType(T.StringType())),
 ])
 
 
@@ -47,7 +50,9 @@ def read_markers(spark: SparkSession, root: str, build_id: str | None = None) ->
     try:
         markers = spark.read.schema(MARKER_SCHEMA).option("recursiveFileLookup", "true").json(
             _marker_folder(root))
-    except AnalysisException:  # the folder itself does not exist yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
     if build_id is not None:
         markers = markers.filter(F.col("build_id") == build_id)
@@ -65,17 +70,28 @@ def write_table(df: DataFrame, root: str, name: str, build_id: str,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{root.rstrip('/')}/{folder}")
     rows = written.get["rows"]
-    marker = spark.createDataFrame([(name, build_id, rows, folder, time.time_ns())], MARKER_SCHEMA)
-    marker.coalesce(1).write.mode("append").json(f"{_marker_folder(root)}/{name}")
+    publish(spark, root, name, [{"table_name": name, "build_id": build_id, "row_count": rows, "folder": folder}])
     return rows
 
 
+def publish(spark: SparkSession, root: str, label: str, markers: list[dict]) -> None:
+    """Make the versions that ``markers`` describe visible together: one file holds them all."""
+    now = time.time_ns()
+    rows = [(m["table_name"], m["build_id"], m["row_count"], m["folder"], now, m.get("earlier")) for m in markers]
+    spark.createDataFrame(rows, MARKER_SCHEMA).coalesce(1).write.mode("append").json(f"{_marker_folder(root)}/{label}")
+
+
 def read_table(spark: SparkSession, root: str, name: str, build_id: str | None = None) -> DataFrame:
     """The latest published version of a table; with ``build_id`` the one of that build."""
     marker = read_markers(spark, root, build_id).get(name)
     if marker is None:
         raise IncompleteTable(f"{name} is not complete" + (f" for build {build_id}" if build_id else ""))
-    return spark.read.parquet(f"{root.rstrip('/')}/{marker['folder']}")
+    return read_version(spark, root, marker)
+
+
+def read_version(spark: SparkSession, root: str, marker: dict) -> DataFrame:
+    """The version of a table that ``marker`` describes, with the earlier parts it adds to."""
+    return spark.read.parquet(*[f"{root.rstrip('/')}/{f}" for f in [*(marker["earlier"] or []), marker["folder"]]])
 
 
 def write_json_lines(records: DataFrame, path: str) -> None:

@@ -111,7 +111,7 @@ def test_clean_listings_drops_invalid_and_keeps_smallest_id(spark):
     prices = spark.createDataFrame([(1, 100, 5.0), (1, 101, 5.0), (1, 102, 5.0), (1, 104, 100.0),
                                     (1, 104, 200.0), (1, 105, None)],
                                    "domain_id long, domain_hotel_id long, final_amount_min double")
-    got = {r.domain_hotel_id: (r.hotel_id, r.avg_price) for r in clean.clean_listings(listings, prices).collect()}
+    got = {r.domain_hotel_id: (r.hotel_id, r.avg_price) for r in clean.clean_listings(listings, clean.listing_mean_price(prices)).collect()}
     assert got == {104: (5, 150.0), 105: (7, None)}
 
 
