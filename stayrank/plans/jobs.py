@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrank.config import DEFAULT, RankConfig
-from stayrank.operators import analytics, candidates, extras, ml, quality, recommend, requests, serving
+from stayrank.operators import analytics, candidates, evaluation, extras, ml, quality, recommend, requests, serving
 from stayrank.operators.clean import distinct_events
 from stayrank.plans import refresh, stages
 from stayrank.plans.pipeline import HotelBuild
@@ -391,6 +391,20 @@ def click_position_bias(spark, source_dir, cfg=DEFAULT):
     return analytics.click_position_bias(read_source(spark, source_dir, "hotel_logging"))
 
 
+def scored_hotels(spark, source_dir, cfg=DEFAULT):
+    """Every ranked hotel with its final score and the scores that went into it, all of one run."""
+    build = _build(spark, source_dir, cfg)
+    build = HotelBuild(spark, source_dir, cfg, {  # the clusters are kept, so that all scores share them
+        "consolidated_hotels": build.consolidated_hotels, "map_reviews": build.map_reviews,
+        "consolidate_services": build.consolidate_services, "cluster_assignment": build.cluster_assignment.checkpoint()})
+    return build.rank_hotels.select("id", "final_score").join(
+        build.review_score.select("id", "final_review_score"), "id").join(build.service_price_score, "id")
+
+
+def evaluate_ranking(spark, source_dir, cfg=DEFAULT):
+    return evaluation.evaluate_ranking(scored_hotels(spark, source_dir, cfg), hotel_action_funnel(spark, source_dir), cfg)
+
+
 def approx_unique_users_per_hotel(spark, source_dir, cfg=DEFAULT):
     return analytics.approx_unique_users_per_hotel(read_source(spark, source_dir, "hotel_logging"))
 
