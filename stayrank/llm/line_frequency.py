@@ -87,29 +87,29 @@ def _lines(docs: DataFrame) -> DataFrame:
                     F.length(F.translate("line", SPACE, "")).alias("chars")))
 
 
-def _above(seen: DataFrame, docs: DataFrame, max_documents: int) -> DataFrame:
+def _above(seen: DataFrame, docs: DataFrame, max_documents: int, max_share: float) -> DataFrame:
     """(host, frequent): lines that ``seen`` (source, line, key) holds with more keys than the host's limit."""
     counts = seen.distinct().groupBy(F.col("source").alias("host"), F.col("line").alias("frequent")).count()
     sizes = docs.groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
     return counts.filter(F.col("count") > max_documents).join(sizes, F.col("host").eqNullSafe(F.col("source"))).filter(
-        F.col("count") > MAX_SHARE * F.col("rows")).select("host", "frequent")
+        F.col("count") > max_share * F.col("rows")).select("host", "frequent")
 
 
 def _on_host() -> Column:
     return (F.col("line") == F.col("frequent")) & F.col("source").eqNullSafe(F.col("host"))
 
 
-def frequent_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def frequent_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_SHARE) -> DataFrame:
     """(row_key, position, chars): the places of lines in more than ``max_documents`` different documents of a host.
 
-    On large hosts the limit is ``MAX_SHARE`` of their rows instead.
+    The limit is ``max_share`` of the host's rows if that is more.
     Lines of many different texts are only candidates, as near copies of one
     text differ too.  A document is therefore known by its longest line that is
     no candidate; one with almost no other text is a near copy and known by its
     longest line.
     """
     lines = _lines(docs)
-    candidates = _above(lines.select("source", "line", "text_key"), docs, max_documents)
+    candidates = _above(lines.select("source", "line", "text_key"), docs, max_documents, max_share)
     own = F.col("frequent").isNull()
     length = F.struct("chars", "line")
     rows = lines.join(candidates, _on_host(), "left").groupBy("row_key", "source").agg(
@@ -121,20 +121,24 @@ def frequent_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataF
     ensure_checkpointing(docs.sparkSession)
     shared = rows.select("row_key", "source", known_by.alias("copy_key"), "shared").checkpoint().select(
         "row_key", "source", "copy_key", F.inline("shared"))
-    frequent = _above(shared.select("source", "line", "copy_key"), docs, max_documents)
+    frequent = _above(shared.select("source", "line", "copy_key"), docs, max_documents, max_share)
     return shared.join(frequent, _on_host()).select("row_key", "position", "chars")
 
 
-def quality_verdicts(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_removed: float = MAX_REMOVED) -> DataFrame:
+def quality_verdicts(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_removed: float = MAX_REMOVED,
+                     max_share: float = MAX_SHARE) -> DataFrame:
     """Counts, the lines to remove and the verdict for every row of ``docs`` (doc_id, text, source).
 
     Adds ``row_key``, ``removed_lines`` (positions among the \\n-split lines,
     null where none), ``removed_chars``, ``base_failed`` (too few words or too
-    many in repeated windows) and ``kept``.  A null text counts as empty and
+    many in repeated windows) and ``kept``.  A line is removed if more documents of
+    its host hold it than ``max_documents`` and than ``max_share`` of the host's
+    rows; so a line on 25 pages goes from a host of 500 and stays on one of
+    100,000.  A null text counts as empty and
     fails; a null source is a host of its own; repeated rows get equal
     verdicts; an empty table gives an empty result.
     """
-    removed = frequent_lines(docs, max_documents).groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("position", "chars"))).alias("hit"))
+    removed = frequent_lines(docs, max_documents, max_share).groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("position", "chars"))).alias("hit"))
     removed = removed.select("row_key", F.col("hit.position").alias("removed_lines"), F.aggregate(
         "hit.chars", F.lit(0), lambda total, chars: total + chars).alias("removed_chars"))
     failed = (F.col("n_words") < MIN_WORDS) | (
@@ -146,9 +150,13 @@ def quality_verdicts(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_re
             .withColumn("base_failed", failed).withColumn("kept", ~failed & ~depleted))
 
 
-def filter_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_removed: float = MAX_REMOVED) -> DataFrame:
-    """The kept rows of ``docs`` without their frequent lines; columns stay, ``n_chars`` follows the text."""
-    verdicts = quality_verdicts(docs, max_documents, max_removed).filter("kept").select(
+def filter_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_removed: float = MAX_REMOVED,
+                     max_share: float = MAX_SHARE) -> DataFrame:
+    """The kept rows of ``docs`` without their frequent lines; columns stay, ``n_chars`` follows the text.
+
+    The limits are those of ``quality_verdicts``.
+    """
+    verdicts = quality_verdicts(docs, max_documents, max_removed, max_share).filter("kept").select(
         "row_key", "removed_lines").dropDuplicates(["row_key"])
     # The row travels as one column, so that no name in it can clash.
     joined = docs.select(_row_key(), F.struct("*").alias("row")).join(verdicts, "row_key")

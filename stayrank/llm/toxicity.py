@@ -110,7 +110,7 @@ def train(texts: list[bytes], labels: list[int], rarity: float = 1.0) -> Toxicit
     usual = {word for text in ordinary for word in text.lower().split()}
     common = Counter(word for text in toxic for word in set(text.lower().split()))
     telling = [b" ".join(w for w in text.split() if common[w.lower()] > 2 and w.lower() not in usual) for text in toxic]
-    pieces = [text[i:i + 128] for text in ordinary[:1500] for i in range(0, len(text), 128)]
+    pieces = [text[i:i + 128] for text in ordinary for i in range(0, len(text), 128)]
     model = ToxicityModel(_dictionary(pieces, ORDINARY_BYTES), _dictionary([t for t in telling if t], TOXIC_BYTES))
     if 0 < sum(labels[cut:]) < len(labels) - cut:
         model.calibrate(texts[cut:], np.array(labels[cut:], float), rarity)
