@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,9 @@ from stayrank.plans import refresh, stages
 from stayrank.plans.pipeline import HotelBuild
 from stayrank.session import ensure_checkpointing, new_run_folder
 from stayrank.sources.readers import check_sources, read_source, read_sources, source_path
-from stayrank.sources.schemas import SEARCH_REQUEST
-from stayrank.sources.sinks import IncompleteTable, read_markers, read_table, write_json_lines
+from stayrank.sources.schemas import SEARCH_REQUEST, SOURCE_NAMES, SOURCE_SCHEMAS
+from stayrank.sources.sinks import IncompleteTable, read_markers, read_table, write_json_lines, write_table
+from stayrank.sources.text import TextTable, text_path, write_text
 
 
 def _build(spark: SparkSession, source_dir: str, cfg: RankConfig) -> HotelBuild:
@@ -183,6 +185,26 @@ def full_build(spark, source_dir, cfg=DEFAULT, out_dir=None, as_of=None, seed=No
     return stages.full_build(spark, source_dir, out_dir, as_of, seed, build_id, cfg)
 
 
+def full_build_from_text(spark, source_dir, cfg=DEFAULT, text_dir=None, out_dir=None):
+    """Run the full build from text files of the sources in ``text_dir``; malformed records go to its quarantine table.
+
+    Without ``text_dir`` the Parquet sources are exported as text first.
+    """
+    out_dir = out_dir or new_run_folder(spark, "build-from-text")
+    if text_dir is None:
+        text_dir = new_run_folder(spark, "source-text")
+        for name in SOURCE_NAMES:
+            write_text(read_source(spark, source_dir, name), text_path(text_dir, name))
+    return build_from_text(spark, text_dir, out_dir, cfg)
+
+
+def build_from_text(spark, text_dir, out_dir, cfg=DEFAULT):
+    tables = {name: TextTable(spark, text_path(text_dir, name), SOURCE_SCHEMAS[name]) for name in SOURCE_NAMES}
+    malformed = [t.malformed().select(F.lit(name).alias("table_name"), "record") for name, t in tables.items()]
+    write_table(reduce(DataFrame.unionByName, malformed), out_dir, "quarantine", uuid.uuid4().hex)
+    return stages.full_build(spark, text_dir, out_dir, cfg=cfg, sources={name: t.rows() for name, t in tables.items()})
+
+
 #: Sources that keep arriving, with the time of each row.
 ARRIVING = {"hotel_price_daily": "crawled_at", "hotel_review": "review_datetime", "hotel_logging": "created_at"}
 

@@ -106,7 +106,7 @@ def preprocess_stage(spark: SparkSession, source_dir: str, out_dir: str, build_i
     ``sources`` replaces source tables by name.  The price totals per listing
     are stored too, so that a refresh can add later crawls to them.
     """
-    check_sources(spark, source_dir, PREPROCESS_SOURCES)
+    check_sources(spark, source_dir, [n for n in PREPROCESS_SOURCES if n not in (sources or {})])
     build = HotelBuild(spark, source_dir, cfg, sources)
     write_all(spark, out_dir, build_id, [("price_totals", lambda: listing_price_totals(build.source("hotel_price_daily")))])
     build = HotelBuild(spark, source_dir, cfg, {
@@ -125,10 +125,11 @@ def preprocess_stage(spark: SparkSession, source_dir: str, out_dir: str, build_i
 
 
 def mapping_stage(spark: SparkSession, source_dir: str, out_dir: str, build_id: str,
-                  cfg: RankConfig = DEFAULT) -> DataFrame:
+                  cfg: RankConfig = DEFAULT, sources: dict[str, DataFrame] | None = None) -> DataFrame:
     """Stage two: link listings to hotels from the stored stage-one tables; write six tables."""
-    check_sources(spark, source_dir, ["hotel_image"])
-    stage_one = _stored(spark, out_dir, build_id, PREPROCESS_TABLES)
+    images = {n: df for n, df in (sources or {}).items() if n == "hotel_image"}
+    check_sources(spark, source_dir, [n for n in ("hotel_image",) if n not in images])
+    stage_one = images | _stored(spark, out_dir, build_id, PREPROCESS_TABLES)
     counts = write_all(spark, out_dir, build_id, [(
         "mapping_domain_hotel", lambda: HotelBuild(spark, source_dir, cfg, stage_one).listing_hotel_bridge)])
     # The rest of the stage reads the bridge as written.
@@ -187,6 +188,6 @@ def full_build(spark: SparkSession, source_dir: str, out_dir: str, as_of: dt.dat
     cfg = dataclasses.replace(cfg, **changes)
     build_id = build_id or uuid.uuid4().hex
     preprocess_stage(spark, source_dir, out_dir, build_id, cfg, sources)
-    mapping_stage(spark, source_dir, out_dir, build_id, cfg)
+    mapping_stage(spark, source_dir, out_dir, build_id, cfg, sources)
     clustering_stage(spark, out_dir, build_id, cfg)
     return ranking_stage(spark, out_dir, build_id, cfg)

@@ -97,7 +97,7 @@ def check_sources(spark: SparkSession, root: str, names=None) -> None:
     the declared type (timestamps may be stored with or without zone).
     """
     problems = []
-    for name in names or SOURCE_SCHEMAS:
+    for name in SOURCE_SCHEMAS if names is None else names:
         try:
             stored = spark.read.parquet(source_path(root, name)).schema
         except Exception as exc:  # missing path or unreadable footer
