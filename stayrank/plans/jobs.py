@@ -18,12 +18,16 @@ from pyspark.sql import functions as F
 
 from stayrank.config import DEFAULT, RankConfig
 from stayrank.operators import analytics, candidates, evaluation, extras, ml, quality, recommend, requests, serving
+from stayrank.operators.outcomes import search_outcomes as outcomes_of
+from stayrank.operators.places import nearest_places as places_near
+from stayrank.operators.same_hotels import hotels_from_listings as group_listings
+from stayrank.operators.visibility import position_bias_model as fit_position_bias
 from stayrank.operators.clean import distinct_events
 from stayrank.plans import refresh, stages
 from stayrank.plans.pipeline import HotelBuild
 from stayrank.session import ensure_checkpointing, new_run_folder
 from stayrank.sources.readers import check_sources, read_source, read_sources, source_path
-from stayrank.sources.schemas import SEARCH_REQUEST, SOURCE_NAMES, SOURCE_SCHEMAS
+from stayrank.sources.schemas import PLACE, SEARCH_REQUEST, SOURCE_NAMES, SOURCE_SCHEMAS
 from stayrank.sources.sinks import IncompleteTable, read_markers, read_table, write_json_lines, write_table
 from stayrank.sources.text import TextTable, text_path, write_text
 
@@ -296,6 +300,10 @@ def failed_search_keys(spark, source_dir, cfg=DEFAULT, build_dir=None):
     return requests.failed_search_keys(served_hotels(spark, source_dir, cfg, build_dir), keys, cfg)
 
 
+def search_outcomes(spark, source_dir, cfg=DEFAULT):
+    return outcomes_of(_requests(spark, source_dir), read_source(spark, source_dir, "hotel_logging"))
+
+
 def trending_provinces_by_logs(spark, source_dir, page=2, cfg=DEFAULT):
     build = _build(spark, source_dir, cfg)
     events = distinct_events(build.source("hotel_logging"), ["hotel_id"]).select(
@@ -484,8 +492,39 @@ def location_distances(spark, source_dir, cfg=DEFAULT):
     return extras.location_distances(_build(spark, source_dir, cfg).consolidated_hotels)
 
 
+def hotels_from_listings(spark, source_dir, cfg=DEFAULT, out_dir=None):
+    """Write one hotel per group of equal listings, described by its first listing; return each listing's hotel."""
+    folder = out_dir or new_run_folder(spark, "hotels-from-listings")
+    ensure_checkpointing(spark)
+    listings = _build(spark, source_dir, cfg).clean_listings.checkpoint()
+    grouped = group_listings(listings, cfg).checkpoint()
+    described = listings.select(
+        F.col("hotel_id").alias("id"), F.col("name_mapping").alias("name"), F.col("address_mapping").alias("address"),
+        F.col("longitude_mapping").alias("longitude"), F.col("latitude_mapping").alias("latitude"))
+    described.join(grouped.select("id", "listings").distinct(), "id").write.parquet(folder)
+    return grouped
+
+
+def nearest_places(spark, source_dir, cfg=DEFAULT, out_dir=None):
+    """Write the nearest places of interest of every hotel, grouped by hotel, and return them."""
+    folder = out_dir or new_run_folder(spark, "nearest-places")
+    places = spark.read.schema(PLACE).parquet(source_path(source_dir, "place"))
+    near = places_near(_build(spark, source_dir, cfg).repair_coordinates, places)
+    near.repartition("id").sortWithinPartitions("id", "category", "position").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 # ---------------------------------------------------------------------- ML
 
+def position_bias_model(spark, source_dir, cfg=DEFAULT, out_dir=None):
+    """Write the appeal of every hotel, grouped by hotel; return it with the visibility of the positions."""
+    folder = out_dir or new_run_folder(spark, "hotel-appeals")
+    ensure_checkpointing(spark)
+    model = fit_position_bias(_build(spark, source_dir, cfg).clean_logs).checkpoint()
+    model.filter("kind = 'hotel'").drop("kind").repartition("id").write.parquet(folder)
+    return model
+
+
 def click_through_model(spark, source_dir, cfg=DEFAULT, model_path=None):
     events = _build(spark, source_dir, cfg).clean_logs
     return ml.click_through_model(events, cfg, model_path or new_run_folder(spark, "click-model"))

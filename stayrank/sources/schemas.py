@@ -96,3 +96,6 @@ SOURCE_NAMES = list(SOURCE_SCHEMAS)
 #: The request log of the search service, which the build does not read.
 SEARCH_REQUEST = _schema(
     ("id", L), ("session_id", L), ("endpoint", S), ("search_key", S), ("page", I), ("created_at", TS))
+
+#: Places of interest, which are shown with hotels but take no part in the build.
+PLACE = _schema(("id", L), ("name", S), ("category", S), ("longitude", D), ("latitude", D))
