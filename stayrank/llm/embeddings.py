@@ -51,56 +51,73 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _valid_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Vectors as bytes of doubles; null where one can't be compared."""
-    for batch in batches:
-        cells = []
-        for values in batch.column(1):
-            vector = np.array(values.as_py() or [], np.float64)  # a null component becomes NaN
-            usable = len(vector) and np.isfinite(vector).all() and 0 < np.abs(vector).max()
-            cells.append((vector / np.abs(vector).max()).tobytes() if usable else None)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(cells, pa.binary())], names=["vec_id", "vector"])
-
-
-def _hashed(projections: int, tables: int, step: float, seed: int):
-    drawn: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-    def hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _valid_vectors(kind: type):
+    """Vectors as bytes of ``kind``; null where one can't be compared."""
+    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = []
+            for values in batch.column(1):
+                vector = np.array(values.as_py() or [], kind)  # a null component becomes NaN
+                usable = len(vector) and np.isfinite(vector).all() and vector.any()
+                cells.append((vector + kind(0)).tobytes() if usable else None)  # -0 becomes 0
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(cells, pa.binary())], names=["vec_id", "vector"])
+    return checked
+
+
+class _Buckets:
+    """Names the bucket of each vector in each table; the same in every task."""
+
+    def __init__(self, kind: type, projections: int, tables: int, step: float, seed: int):
+        self.kind, self.projections, self.tables, self.step, self.seed = kind, projections, tables, step, seed
+        self.drawn: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def unit(self, cells: list[bytes]) -> np.ndarray:
+        """Vectors of one length, scaled to length 1 in double precision."""
+        rows = np.frombuffer(b"".join(cells), self.kind).reshape(len(cells), -1).astype(np.float64)
+        return _unit_rows(rows / np.abs(rows).max(axis=1, keepdims=True))
+
+    def keys(self, unit: np.ndarray, tables: int) -> np.ndarray:
+        """Bucket names in the first ``tables`` tables, a row per vector."""
+        size = unit.shape[1]
+        if size not in self.drawn:
+            rng = np.random.default_rng([self.seed, size])
+            count = self.tables * self.projections
+            self.drawn[size] = rng.normal(size=(size, count)), rng.uniform(0, self.step, count)
+        directions, shifts = (d[..., :tables * self.projections] for d in self.drawn[size])
+        steps = np.floor((unit @ directions + shifts) / self.step).astype(np.int64)
+        return (steps.reshape(len(unit), tables, self.projections) * _ODD[:self.projections]).sum(axis=2) ^ size
+
+    def hash_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = pc.binary_length(batch.column("vector")).to_numpy() // 8
-            for size in np.unique(lengths):  # only vectors of one length are comparable
-                if size not in drawn:
-                    rng = np.random.default_rng([seed, int(size)])
-                    drawn[size] = rng.normal(size=(size, tables * projections)), rng.uniform(0, step, tables * projections)
-                part = pa.Table.from_batches([batch]).filter(pa.array(lengths == size)).combine_chunks()
-                rows = _unit_rows(np.frombuffer(b"".join(part.column("vector").to_pylist())).reshape(-1, size))
-                steps = np.floor((rows @ drawn[size][0] + drawn[size][1]) / step).astype(np.int64)
-                mixed = (steps.reshape(-1, tables, projections) * _ODD[:projections]).sum(axis=2) ^ size
-                keys = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * tables, pa.array(mixed.ravel()))
-                yield from part.append_column("keys", keys).to_batches()
-    return hash_rows
+            lengths = pc.binary_length(batch.column("vector")).to_numpy()
+            for length in np.unique(lengths):  # only vectors of one length are comparable
+                part = pa.Table.from_batches([batch]).filter(pa.array(lengths == length))
+                keys = self.keys(self.unit(part.column("vector").to_pylist()), self.tables)
+                offsets = np.arange(len(keys) + 1, dtype=np.int32) * self.tables
+                yield pa.RecordBatch.from_arrays([part.column("node").combine_chunks(), pa.ListArray.from_arrays(
+                    offsets, pa.array(keys.ravel()))], names=["node", "keys"])
 
 
 _ODD = np.random.default_rng(11).integers(1, 1 << 62, 64) | 1
 
 
-def _compared(threshold: float):
+def _compared(buckets: _Buckets, threshold: float):
     """Per cell: rows (a, b, links); b set for edges that connect, links summed per a otherwise."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches):
             cell = group.column("cell").to_numpy()
             cuts = np.append(np.flatnonzero(np.append(True, cell[1:] != cell[:-1])), len(cell))
             for first, last in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-                if last - first > 1 and (found := _cell_links(group.slice(first, last - first), threshold)):
+                if last - first > 1 and (found := _cell_links(group.slice(first, last - first), buckets, threshold)):
                     yield found
     return compare
 
 
-def _cell_links(rows: pa.Table, threshold: float) -> pa.RecordBatch | None:
+def _cell_links(rows: pa.Table, buckets: _Buckets, threshold: float) -> pa.RecordBatch | None:
     vectors = rows.column("vector").to_pylist()
     if len({len(v) for v in vectors}) > 1:
         return None
-    unit = _unit_rows(np.frombuffer(b"".join(vectors)).reshape(len(vectors), -1))
+    unit = buckets.unit(vectors)
     block, table = rows.column("block").to_numpy(), rows.column("table_no")[0].as_py()
     close = np.triu(unit @ unit.T >= threshold, 1)
     if rows.column("mixed")[0].as_py():
@@ -109,8 +126,10 @@ def _cell_links(rows: pa.Table, threshold: float) -> pa.RecordBatch | None:
     if not len(a):
         return None
     if table:  # a pair counts in the first table where it meets
-        keys = np.stack(rows.column("keys").to_numpy())[:, :table]
-        new = np.concatenate([(keys[a[i:i + 50_000]] != keys[b[i:i + 50_000]]).all(axis=1) for i in range(0, len(a), 50_000)])
+        close_rows, place = np.unique(np.concatenate((a, b)), return_inverse=True)
+        keys = buckets.keys(unit[close_rows], table)
+        left, right = place[:len(a)], place[len(a):]
+        new = np.concatenate([(keys[left[i:i + 50_000]] != keys[right[i:i + 50_000]]).all(axis=1) for i in range(0, len(a), 50_000)])
         a, b = a[new], b[new]
     node, size = rows.column("node").to_numpy(), rows.column("size").to_numpy()
     links = np.bincount(a, size[b], len(node)) + np.bincount(b, size[a], len(node))
@@ -147,17 +166,20 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, seed: int
     result.
     """
     ensure_checkpointing(vectors.sparkSession)
-    ids = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    rows = ids.mapInArrow(_valid_vectors, "vec_id long, vector binary").distinct().checkpoint()
+    narrow = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    kind = np.float32 if narrow else np.float64
+    ids = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>" if narrow else "array<double>"))
+    rows = ids.mapInArrow(_valid_vectors(kind), "vec_id long, vector binary").distinct().checkpoint()
     classes = rows.filter("vector is not null").groupBy("vector").agg(
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("size")).checkpoint()
-    projections, tables, step = table_plan(classes.count(), threshold)
-    hashed = classes.mapInArrow(_hashed(projections, tables, step, seed),
-                                "vector binary, node long, size long, keys array<long>")
-    keyed = hashed.select("*", F.posexplode("keys").alias("table_no", "key"))
-    cells = comparison_cells(keyed, ["table_no", "key"], "node", BLOCK).repartition("cell").sortWithinPartitions("cell")
-    found = cells.select("cell", "node", "size", "vector", "keys", "table_no", "block", "mixed").mapInArrow(
-        _compared(threshold), "a long, b long, links long").checkpoint()
+    buckets = _Buckets(kind, *table_plan(classes.count(), threshold), seed)
+    # Cells are formed from bucket names alone; only vectors with company are sent to them.
+    keyed = classes.select("node", "vector").mapInArrow(buckets.hash_rows, "node long, keys array<long>").select(
+        "node", F.posexplode("keys").alias("table_no", "key"))
+    cells = comparison_cells(keyed, ["table_no", "key"], "node", BLOCK).select("cell", "node", "table_no", "block", "mixed")
+    met = cells.join(classes, "node").repartition("cell").sortWithinPartitions("cell")
+    found = met.select("cell", "node", "size", "vector", "table_no", "block", "mixed").mapInArrow(
+        _compared(buckets, threshold), "a long, b long, links long").checkpoint()
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("a", "b"))
     labels = classes.join(links, "node", "left").join(groups, "node", "left").select(
