@@ -4,8 +4,9 @@ A write goes to a new folder and counts only once its marker, added after the
 data, names that folder.  A failed rebuild therefore leaves the earlier
 version readable and complete, readers see published versions only, and a
 rerun of the same build skips the tables it had completed.  A version may add
-to earlier folders instead of replacing them.  Several tables can be published
-at once, by markers in one file.  Earlier versions stay until the owner of the
+to earlier folders instead of replacing them, and a merge writes only the parts
+whose keys it touches.  Several tables can be published at once, by markers in
+one file.  Earlier versions stay until the owner of the
 folder removes them.
 """
 
@@ -13,12 +14,15 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stayrank.session import ensure_checkpointing
+
 MARKER_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("build_id", T.StringType()),
@@ -91,7 +95,52 @@ def read_table(spark: SparkSession, root: str, name: str, build_id: str | None =
 
 def read_version(spark: SparkSession, root: str, marker: dict) -> DataFrame:
     """The version of a table that ``marker`` describes, with the earlier parts it adds to."""
-    return spark.read.parquet(*[f"{root.rstrip('/')}/{f}" for f in [*(marker["earlier"] or []), marker["folder"]]])
+    return _read_folders(spark, root, _folders(marker))
+
+
+def _folders(marker: dict) -> list[str]:
+    return [*(marker["earlier"] or []), marker["folder"]]
+
+
+def _read_folders(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    return spark.read.parquet(*[f"{root.rstrip('/')}/{f}" for f in folders])
+
+
+def merge_table(changes: DataFrame, root: str, name: str, build_id: str, key: list[str],
+                combine: Callable[[DataFrame], DataFrame] | None = None, parts: int = 64) -> None:
+    """Bring table ``name`` up to date with ``changes`` by ``key`` (never null) and publish the result.
+
+    Without ``combine`` a changed row replaces the stored row of its key; with
+    it, ``combine`` makes one row per key from stored and changed rows together,
+    for example by adding up sums.  A new key adds a row.
+
+    The table lies in ``parts`` folders by a hash of the key, and only those
+    that a change falls into are read and written again.  Readers see the old
+    version or the new one, and a merge whose ``build_id`` is the published
+    one's is done already and changes nothing.  The first merge fixes
+    ``parts``; a table written otherwise can't be merged into.
+    """
+    spark = changes.sparkSession
+    marker = read_markers(spark, root).get(name)
+    if marker and marker["build_id"] == build_id:
+        return
+    ensure_checkpointing(spark)
+    stored = {int(f.rpartition("=")[2]): f for f in _folders(marker)} if marker else {}
+    part = F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int")
+    changed = (changes if combine else dedup_by_key(changes, key)).checkpoint()
+    touched = [r[0] for r in changed.select(part).distinct().collect()]  # ``parts`` numbers at most
+    if not touched:
+        return
+    merged, old = changed, [stored[n] for n in touched if n in stored]
+    if old:
+        kept = _read_folders(spark, root, old)
+        merged = (kept if combine else kept.join(changed.select(*key), key, "left_anti")).unionByName(changed)
+    if combine:
+        merged = combine(merged)
+    folder = f"{name}/{uuid.uuid4().hex}"
+    merged.withColumn("part", part).repartition("part").write.partitionBy("part").parquet(f"{root.rstrip('/')}/{folder}")
+    *earlier, last = (stored | {n: f"{folder}/part={n}" for n in touched}).values()
+    publish(spark, root, name, [{"table_name": name, "build_id": build_id, "row_count": None, "folder": last, "earlier": earlier}])
 
 
 def write_json_lines(records: DataFrame, path: str) -> None:

@@ -1,9 +1,9 @@
-"""What micro-batches leave behind: each batch publishes its own rows once.
+"""What micro-batches leave behind: each batch publishes its own rows, or merges its sums, once.
 
-A batch writes new rows only and never changes stored ones, so a stop at any
-step loses nothing: the batch runs again under its number and its latest
-published version counts.  Tables that hold sums are read by adding up what
-the batches contributed.
+Events are only ever added, so a stop at any step loses nothing: the batch runs
+again under its number and its latest published version counts.  Sums are merged
+into one row per key; the table remembers the batch it was merged from last, so
+a batch that runs again after its merge changes nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stayrank.functions.time import utc_date
-from stayrank.sources.sinks import read_markers, write_table
+from stayrank.sources.sinks import IncompleteTable, merge_table, read_markers, read_table, write_table
 
 
 def publish_batch(rows: DataFrame, root: str, table: str, batch_id: int) -> None:
@@ -52,3 +52,18 @@ def publish_new_events(batch: DataFrame, root: str, batch_id: int) -> None:
 def read_batch(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame:
     """The rows that one batch added to ``table``."""
     return spark.read.parquet(f"{root}/{read_markers(spark, root)[f'{table}-{batch_id}']['folder']}")
+
+
+def merge_sums(sums: DataFrame, root: str, table: str, key: list[str], batch_id: int) -> None:
+    """Add what batch ``batch_id`` contributes to the sums that ``table`` holds by ``key``."""
+    names = [c for c in sums.columns if c not in key]
+    merge_table(sums, root, table, f"batch-{batch_id}", key,
+                lambda rows: rows.groupBy(*key).agg(*[F.sum(c).alias(c) for c in names]))
+
+
+def read_sums(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    """The merged sums; empty before the first batch with rows."""
+    try:
+        return read_table(spark, root, table)
+    except IncompleteTable:
+        return spark.createDataFrame([], schema)

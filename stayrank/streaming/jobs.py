@@ -17,7 +17,8 @@ from stayrank.functions.actions import folded_action
 from stayrank.plans.pipeline import HotelBuild
 from stayrank.session import new_run_folder
 from stayrank.sources.sinks import prepare_markers, read_table, write_table
-from stayrank.streaming.batches import publish_batch, publish_new_events, read_batch, read_batches
+from stayrank.streaming.batches import (
+    merge_sums, publish_batch, publish_new_events, read_batch, read_batches, read_sums)
 from stayrank.streaming.sources import read_stream
 
 MAPPED = ("logging_id long, user_id long, session_id long, action_name string, id long, rank_on_page int, "
@@ -33,11 +34,15 @@ def _run(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None])
 
 
 def _run_events(spark: SparkSession, source_dir: str, root: str, table: str,
-                added: Callable[[DataFrame], DataFrame]) -> None:
-    """Publish ``added(new events)`` to ``table`` for every micro-batch of the action log."""
+                added: Callable[[DataFrame], DataFrame], key: list[str] | None = None) -> None:
+    """Add ``added(new events)`` to ``table`` for every micro-batch of the action log; as sums by ``key`` if given."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         publish_new_events(batch, root, batch_id)
-        publish_batch(added(read_batch(spark, root, "events", batch_id)), root, table, batch_id)
+        rows = added(read_batch(spark, root, "events", batch_id))
+        if key:
+            merge_sums(rows, root, table, key, batch_id)
+        else:
+            publish_batch(rows, root, table, batch_id)
 
     _run(read_stream(spark, source_dir, "hotel_logging"), root, handle)
 
@@ -75,9 +80,8 @@ def stream_hotel_actions_hourly(spark: SparkSession, source_dir: str, cfg: RankC
         return acted.groupBy(F.col("hotel_id").alias("id"), F.window("created_at", "1 hour")["start"].alias("hour")).agg(
             *[F.count(F.when(F.col("action") == action, 1)).alias(name) for name, action in actions.items()])
 
-    _run_events(spark, source_dir, root, "hourly", counted)
-    parts = read_batches(spark, root, "hourly", "id long, hour timestamp, searches long, clicks long, books long")
-    return parts.groupBy("id", "hour").agg(*[F.sum(name).alias(name) for name in actions])
+    _run_events(spark, source_dir, root, "hourly", counted, ["id", "hour"])
+    return read_sums(spark, root, "hourly", "id long, hour timestamp, searches long, clicks long, books long")
 
 
 def stream_trending_provinces(spark: SparkSession, source_dir: str, cfg: RankConfig = DEFAULT,
@@ -107,15 +111,16 @@ def stream_listing_mean_price(spark: SparkSession, source_dir: str, cfg: RankCon
                               out_dir: str | None = None) -> DataFrame:
     """Keep each listing's mean crawled price current as price crawls arrive.
 
-    A micro-batch adds the sum and number of prices of the listings it has.
+    A micro-batch merges the sum and number of its prices into the stored row of
+    each listing it has.
     """
     root = out_dir or new_run_folder(spark, "stream-listing-price")
     keys = ["domain_id", "domain_hotel_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sums = batch.groupBy(*keys).agg(F.sum("final_amount_min").alias("total"), F.count("final_amount_min").alias("prices"))
-        publish_batch(sums, root, "prices", batch_id)
+        merge_sums(sums, root, "prices", keys, batch_id)
 
     _run(read_stream(spark, source_dir, "hotel_price_daily"), root, handle)
-    parts = read_batches(spark, root, "prices", "domain_id long, domain_hotel_id long, total double, prices long")
-    return parts.groupBy(*keys).agg(F.try_divide(F.sum("total"), F.sum("prices")).alias("avg_price"))
+    sums = read_sums(spark, root, "prices", "domain_id long, domain_hotel_id long, total double, prices long")
+    return sums.select(*keys, F.try_divide("total", "prices").alias("avg_price"))
