@@ -10,6 +10,7 @@ versions become visible at once, after the last of them is complete.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,7 +66,7 @@ class _Refresh:
 
     def write(self, **tables) -> None:
         """Write tables (name = function that makes it), those already complete excepted."""
-        stages.write_all(self.spark, self.work, self.build_id, list(tables.items()))
+        stages._write_all(self.spark, self.work, self.build_id, list(tables.items()))
 
     def written(self, name: str) -> DataFrame:
         return read_table(self.spark, self.work, name, self.build_id)
@@ -120,7 +121,7 @@ def refresh_build(spark: SparkSession, source_dir: str, out_dir: str, arrived: d
               hotel_review=lambda: run.grown("hotel_review", new.clean_reviews),
               hotel_logging=lambda: run.grown("hotel_logging", new.clean_logs))
     static["clean_listings"] = run.written("hotel_mapping")
-    run.write(mapping_domain_hotel=lambda: HotelBuild(spark, source_dir, cfg, static).listing_hotel_bridge)
+    run.write(mapping_domain_hotel=lambda: HotelBuild(spark, source_dir, cfg, static, materialize=False).listing_hotel_bridge)
     bridge, known = run.written("mapping_domain_hotel"), run.stored("mapping_domain_hotel")
 
     links = bridge.join(known, "table_id", "left_anti")
@@ -134,23 +135,25 @@ def refresh_build(spark: SparkSession, source_dir: str, out_dir: str, arrived: d
               **({"mapping_service": lambda: build.consolidate_services, "mapping_image_list": lambda: build.top_images} if linked else {}))
     mapped = run.whole("mapping_review")
     run.write(mapping_root=lambda: HotelBuild(spark, source_dir, cfg, {
-        **static, "listing_hotel_bridge": bridge, "map_reviews": mapped}).consolidated_hotels)
+        **static, "listing_hotel_bridge": bridge, "map_reviews": mapped}, materialize=False).consolidated_hotels)
     stages.clustering_stage(spark, run.work, build_id, cfg, {
         "consolidated_hotels": run.written("mapping_root"), "map_reviews": mapped,
         "consolidate_services": run.written("mapping_service") if linked else run.stored("mapping_service")})
     stages.ranking_stage(spark, run.work, build_id, cfg)
 
     def report() -> DataFrame:
-        rows, versions = [], run.markers()
-        for name in [*stages.PREPROCESS_TABLES, *stages.MAPPING_TABLES]:
+        names, versions = [*stages.PREPROCESS_TABLES, *stages.MAPPING_TABLES], run.markers()
+
+        def row(name: str) -> tuple[str, int, int, int]:
             count, before = versions[name]["row_count"], run.old[name]
             if name in GROWING:
-                found = (count - before["row_count"], 0)
-            elif versions[name]["folder"] == before["folder"]:
-                found = (0, 0)
-            else:
-                found = changes(run.stored(name), run.written(name))
-            rows.append((name, *found, count))
+                return name, count - before["row_count"], 0, count
+            if versions[name]["folder"] == before["folder"]:
+                return name, 0, 0, count
+            return name, *changes(run.stored(name), run.written(name)), count
+
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:  # the comparisons share the executors
+            rows = list(pool.map(row, names))
         return spark.createDataFrame(rows, "table_name string, added long, changed long, row_count long")
 
     run.write(**{REPORT: report})

@@ -67,7 +67,7 @@ CLUSTERING_TABLES = {
 RANKING_TABLES = {"hotel_table": "rank_hotels"}
 
 
-def write_all(spark: SparkSession, out_dir: str, build_id: str,
+def _write_all(spark: SparkSession, out_dir: str, build_id: str,
                tables: list[tuple[str, Callable[[], DataFrame]]]) -> list[tuple[str, int]]:
     """Write the tables that are not complete yet for this build; return all row counts.
 
@@ -108,10 +108,10 @@ def preprocess_stage(spark: SparkSession, source_dir: str, out_dir: str, build_i
     """
     check_sources(spark, source_dir, [n for n in PREPROCESS_SOURCES if n not in (sources or {})])
     build = HotelBuild(spark, source_dir, cfg, sources)
-    write_all(spark, out_dir, build_id, [("price_totals", lambda: listing_price_totals(build.source("hotel_price_daily")))])
+    _write_all(spark, out_dir, build_id, [("price_totals", lambda: listing_price_totals(build.source("hotel_price_daily")))])
     build = HotelBuild(spark, source_dir, cfg, {
         **(sources or {}), "listing_mean_price": mean_of_totals(read_table(spark, out_dir, "price_totals", build_id))})
-    counts = write_all(spark, out_dir, build_id,
+    counts = _write_all(spark, out_dir, build_id,
                         [(name, lambda a=attr: getattr(build, a)) for name, attr in PREPROCESS_TABLES.items()])
     written = dict(counts)
     report = None
@@ -120,7 +120,7 @@ def preprocess_stage(spark: SparkSession, source_dir: str, out_dir: str, build_i
             F.lit(src).alias("source_name"), "rows_read", F.lit(table).alias("written_table"),
             F.lit(written[table]).cast("long").alias("rows_kept"))
         report = part if report is None else report.unionByName(part)
-    write_all(spark, out_dir, build_id, [("load_report", lambda: report)])
+    _write_all(spark, out_dir, build_id, [("load_report", lambda: report)])
     return counts_frame(spark, counts)
 
 
@@ -130,13 +130,14 @@ def mapping_stage(spark: SparkSession, source_dir: str, out_dir: str, build_id:
     images = {n: df for n, df in (sources or {}).items() if n == "hotel_image"}
     check_sources(spark, source_dir, [n for n in ("hotel_image",) if n not in images])
     stage_one = images | _stored(spark, out_dir, build_id, PREPROCESS_TABLES)
-    counts = write_all(spark, out_dir, build_id, [(
-        "mapping_domain_hotel", lambda: HotelBuild(spark, source_dir, cfg, stage_one).listing_hotel_bridge)])
-    # The rest of the stage reads the bridge as written.
+    counts = _write_all(spark, out_dir, build_id, [(
+        "mapping_domain_hotel", lambda: HotelBuild(
+            spark, source_dir, cfg, stage_one, materialize=False).listing_hotel_bridge)])
+    # The rest of the stage reads the bridge as written; each table has one use here, so none is checkpointed first.
     tables = {**stage_one, "listing_hotel_bridge": read_table(spark, out_dir, "mapping_domain_hotel", build_id)}
-    build = HotelBuild(spark, source_dir, cfg, tables)
+    build = HotelBuild(spark, source_dir, cfg, tables, materialize=False)
     rest = [(n, lambda a=a: getattr(build, a)) for n, a in MAPPING_TABLES.items() if n != "mapping_domain_hotel"]
-    counts += write_all(spark, out_dir, build_id, rest)
+    counts += _write_all(spark, out_dir, build_id, rest)
     return counts_frame(spark, counts)
 
 
@@ -153,11 +154,11 @@ def clustering_stage(spark: SparkSession, out_dir: str, build_id: str, cfg: Rank
     run = spark.createDataFrame(
         [(cfg.seed, cfg.clusters, cfg.kmeans_restarts, build_id)],
         "seed long, clusters_requested int, restarts int, build_id string")
-    write_all(spark, out_dir, build_id, [
+    _write_all(spark, out_dir, build_id, [
         ("hotel_cluster", lambda: build.cluster_assignment), ("cluster_run", lambda: run)])
     scored = HotelBuild(spark, None, cfg, {
         **stored, "cluster_assignment": read_table(spark, out_dir, "hotel_cluster", build_id)})
-    counts = write_all(spark, out_dir, build_id,
+    counts = _write_all(spark, out_dir, build_id,
                         [(n, lambda a=a: getattr(scored, a)) for n, a in CLUSTERING_TABLES.items()])
     return counts_frame(spark, counts)
 
@@ -168,7 +169,7 @@ def ranking_stage(spark: SparkSession, out_dir: str, build_id: str, cfg: RankCon
         "mapping_root": "consolidated_hotels", "mapping_review_score": "review_score",
         "service_price_score": "service_price_score"})
     build = HotelBuild(spark, None, cfg, stored)
-    write_all(spark, out_dir, build_id, [("hotel_table", lambda: build.rank_hotels)])
+    _write_all(spark, out_dir, build_id, [("hotel_table", lambda: build.rank_hotels)])
     return read_table(spark, out_dir, "hotel_table", build_id)
 
 

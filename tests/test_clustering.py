@@ -77,6 +77,13 @@ def test_fewer_points_than_clusters(spark):
     assert all(got[i] == got[i % 3] for i in range(9))
 
 
+def test_many_points_are_spread_over_tasks():
+    from stayrank.operators.clustering import point_partitions
+
+    assert point_partitions(20_000) == 1
+    assert point_partitions(400_000) == 8
+
+
 def test_labels_do_not_depend_on_the_shuffle_width(spark, tiny):
     from dataclasses import replace
 

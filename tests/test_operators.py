@@ -186,3 +186,16 @@ def test_review_score_when_every_dated_score_is_null(spark):
     reviews = review_frame(spark, [(1, None, 10), (1, None, 20)])
     got = scores(scoring.review_score(reviews, assignment(spark, {1: 2})))
     assert abs(got[1] - 5 * (1 - math.exp(-2 / (1.44 * 2)))) < 1e-12
+
+
+def test_the_log_stays_in_place_when_many_hotels_are_known(spark):
+    bridge = spark.range(300_000)
+    logs = spark.range(3_000).selectExpr("id * 200 AS id", "id AS logging_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mapped = mapping.map_logs(logs, bridge)
+        assert mapped.count() == 1_500
+        assert "SortMergeJoin" not in mapped._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
